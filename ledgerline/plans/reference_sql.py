@@ -495,6 +495,63 @@ m AS (SELECT DISTINCT s.TransactionID FROM s JOIN f ON s.TransactionID = f.Trans
 SELECT sv.TransactionID, staging_versions, feed_versions, m.TransactionID IS NOT NULL AS matches
 FROM sv JOIN fv USING (TransactionID) LEFT JOIN m USING (TransactionID)"""
 
+# Every landing line with the first rule it breaks (NULL when accepted), as CTE ``judged``.
+JUDGED_LINES_CTES = f"""{NORMALIZED_LANDING_CTE},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {_RAW_LIST} ORDER BY landed_at, source_file) AS copy_no,
+    CASE WHEN regexp_full_match(CustAccountBalance, {_NUM}) THEN CAST(CustAccountBalance AS DOUBLE) END AS bal,
+    CASE WHEN regexp_full_match(TransactionAmountINR, {_NUM}) THEN CAST(TransactionAmountINR AS DOUBLE) END AS amt,
+    CASE WHEN regexp_full_match(TransactionTime, '-?[0-9]+') THEN TRY_CAST(TransactionTime AS BIGINT) END AS tm,
+    {_slash_date("TransactionDate", ["dmy"], "[0-9]{2}")} AS txn,
+    {_slash_date("CustomerDOB", ["mdy", "dmy"], "[0-9]{2}|[0-9]{4}")} AS dob_read
+  FROM normalized
+),
+judged AS (
+  SELECT *,
+    CASE WHEN copy_no > 1 THEN 'duplicate'
+      WHEN {" OR ".join(f"{c} IS NULL" for c in _RAW)} THEN 'missing'
+      WHEN CustGender NOT IN ('M', 'F') THEN 'gender'
+      WHEN bal IS NULL OR amt IS NULL OR tm IS NULL THEN 'number'
+      WHEN txn IS NULL OR dob_read IS NULL THEN 'date'
+      WHEN year(txn) - year(CASE WHEN dob_read >= txn THEN CAST(dob_read - INTERVAL 100 YEAR AS DATE) ELSE dob_read END)
+        NOT BETWEEN 18 AND 100 THEN 'age'
+    END AS reason
+  FROM numbered
+)"""
+
+LANDING_QUARANTINE_SQL = f"""WITH {JUDGED_LINES_CTES.replace("FROM txn_landing", "FROM (SELECT *, row_number() OVER () AS line_no FROM txn_landing)").replace("source_file, landed_at\n", "source_file, landed_at, line_no\n")}
+SELECT l.TransactionID, l.CustomerID, l.CustomerDOB, l.CustGender, l.CustLocation, l.CustAccountBalance, l.TransactionDate,
+  l.TransactionTime, l.TransactionAmountINR, l.source_file, l.landed_at, j.reason
+FROM (SELECT *, row_number() OVER () AS line_no FROM txn_landing) l JOIN judged j USING (line_no)
+WHERE j.reason IS NOT NULL"""
+
+DATA_QUALITY_BY_FILE_SQL = f"""WITH {JUDGED_LINES_CTES}
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+  {", ".join(f"count(*) FILTER (WHERE reason = '{r}') AS {r}" for r in ("duplicate", "missing", "gender", "number", "date", "age"))}
+FROM judged GROUP BY 1"""
+
+STREAM_QUALITY_MONITOR_SQL = f"""WITH {JUDGED_LINES_CTES}
+SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS window_start, count(*) AS lines,
+  count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+  count(*) FILTER (WHERE reason = 'duplicate') AS duplicate, count(*) FILTER (WHERE reason = 'missing') AS missing,
+  count(*) FILTER (WHERE reason NOT IN ('duplicate', 'missing')) AS other_rejected
+FROM judged GROUP BY 1"""
+
+STREAM_DAILY_SPEND_SQL = f"""WITH {CLEAN_CTES}
+SELECT TransactionDate, count(*) AS transactions, {_MONEY.format(c="TransactionAmountINR")} AS total_amount
+FROM clean WHERE landed_at < CAST(TransactionDate + INTERVAL 4 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+GROUP BY 1"""
+
+STREAM_LATEST_CUSTOMER_STATE_SQL = f"""WITH {CLEAN_CTES}
+SELECT CustomerID, Age, CustGender, CustLocation, CustAccountBalance, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY landed_at DESC, TransactionDate DESC,
+    TransactionTime DESC, TransactionID DESC) AS rn FROM clean) WHERE rn = 1"""
+
+STREAM_LOCATION_HOURLY_COUNTS_SQL = f"""WITH {CLEAN_CTES}
+SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS window_start, CustLocation, count(*) AS lines,
+  {_MONEY.format(c="TransactionAmountINR")} AS amount
+FROM clean GROUP BY 1, 2"""
+
 # Only queries whose whole result SQL states are listed.
 BY_QUERY = {
     "landing_clean": LANDING_CLEAN_SQL,
@@ -551,6 +608,13 @@ BY_QUERY = {
     "basic_etl": BASIC_ETL_CUSTOMER_SQL,
     "staging_append_new_only": STAGING_APPEND_NEW_ONLY_SQL,
     "staging_landing_reconcile": STAGING_LANDING_RECONCILE_SQL,
+    "landing_quarantine": LANDING_QUARANTINE_SQL,
+    "data_quality_by_file": DATA_QUALITY_BY_FILE_SQL,
+    "stream_quality_monitor": STREAM_QUALITY_MONITOR_SQL,
+    "stream_daily_spend_watermarked": STREAM_DAILY_SPEND_SQL,
+    "stream_latest_customer_state": STREAM_LATEST_CUSTOMER_STATE_SQL,
+    "stream_location_hourly_counts": STREAM_LOCATION_HOURLY_COUNTS_SQL,
+    "stream_landing_clean_append": LANDING_CLEAN_SQL,
 }
 
 
