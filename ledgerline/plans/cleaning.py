@@ -181,7 +181,9 @@ def classify_landing(landing: DataFrame, normalized: bool = False) -> DataFrame:
     are ranked by arrival (``landed_at``, then ``source_file``); all but the first are duplicates.
     """
     df = landing if normalized else normalize_landing(landing)
-    w = Window.partitionBy(*RAW_FIELDS).orderBy("landed_at", "source_file")
+    # Copies arriving together are ranked by their delivered text, so the pick is repeatable.
+    raw = [F.col(c).asc_nulls_first() for c in df.columns if c.startswith("_raw_")]
+    w = Window.partitionBy(*RAW_FIELDS).orderBy("landed_at", "source_file", *raw)
     df = _with_checks(df).withColumn("_copy", F.row_number().over(w))
     reason = (
         F.when(F.col("_copy") > 1, "duplicate")

@@ -498,7 +498,7 @@ FROM sv JOIN fv USING (TransactionID) LEFT JOIN m USING (TransactionID)"""
 # Every landing line with the first rule it breaks (NULL when accepted), as CTE ``judged``.
 JUDGED_LINES_CTES = f"""{NORMALIZED_LANDING_CTE},
 numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY {_RAW_LIST} ORDER BY landed_at, source_file) AS copy_no,
+  SELECT *, row_number() OVER (PARTITION BY {_RAW_LIST} ORDER BY landed_at, source_file{{raw_order}}) AS copy_no,
     CASE WHEN regexp_full_match(CustAccountBalance, {_NUM}) THEN CAST(CustAccountBalance AS DOUBLE) END AS bal,
     CASE WHEN regexp_full_match(TransactionAmountINR, {_NUM}) THEN CAST(TransactionAmountINR AS DOUBLE) END AS amt,
     CASE WHEN regexp_full_match(TransactionTime, '-?[0-9]+') THEN TRY_CAST(TransactionTime AS BIGINT) END AS tm,
@@ -519,18 +519,19 @@ judged AS (
   FROM numbered
 )"""
 
-LANDING_QUARANTINE_SQL = f"""WITH {JUDGED_LINES_CTES.replace("FROM txn_landing", "FROM (SELECT *, row_number() OVER () AS line_no FROM txn_landing)").replace("source_file, landed_at\n", "source_file, landed_at, line_no\n")}
-SELECT l.TransactionID, l.CustomerID, l.CustomerDOB, l.CustGender, l.CustLocation, l.CustAccountBalance, l.TransactionDate,
-  l.TransactionTime, l.TransactionAmountINR, l.source_file, l.landed_at, j.reason
-FROM (SELECT *, row_number() OVER () AS line_no FROM txn_landing) l JOIN judged j USING (line_no)
-WHERE j.reason IS NOT NULL"""
+LANDING_QUARANTINE_SQL = f"""WITH {JUDGED_LINES_CTES.replace(
+    "source_file, landed_at\n  FROM txn_landing",
+    "source_file, landed_at, " + ", ".join(f"{c} AS raw_{c}" for c in _RAW) + "\n  FROM txn_landing",
+).replace("{raw_order}", "".join(f", raw_{c} NULLS FIRST" for c in _RAW))}
+SELECT {", ".join(f"raw_{c} AS {c}" for c in _RAW)}, source_file, landed_at, reason
+FROM judged WHERE reason IS NOT NULL"""
 
-DATA_QUALITY_BY_FILE_SQL = f"""WITH {JUDGED_LINES_CTES}
+DATA_QUALITY_BY_FILE_SQL = f"""WITH {JUDGED_LINES_CTES.replace("{raw_order}", "")}
 SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
   {", ".join(f"count(*) FILTER (WHERE reason = '{r}') AS {r}" for r in ("duplicate", "missing", "gender", "number", "date", "age"))}
 FROM judged GROUP BY 1"""
 
-STREAM_QUALITY_MONITOR_SQL = f"""WITH {JUDGED_LINES_CTES}
+STREAM_QUALITY_MONITOR_SQL = f"""WITH {JUDGED_LINES_CTES.replace("{raw_order}", "")}
 SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS window_start, count(*) AS lines,
   count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
   count(*) FILTER (WHERE reason = 'duplicate') AS duplicate, count(*) FILTER (WHERE reason = 'missing') AS missing,
