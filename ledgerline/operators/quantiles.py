@@ -173,6 +173,79 @@ def exact_quantiles(
     return out.select(*result_cols)
 
 
+def global_quantiles(df: DataFrame, value: str, probs, accuracy: int = DEFAULT_ACCURACY):
+    """Exact interpolated quantiles over all rows, as Python numbers: ``(n, [q, ...])``.
+
+    The same three passes as ``exact_quantiles`` with every intermediate a single bounded row
+    (or the few values inside the brackets), so the brackets travel to the executors as literals
+    and no join or checkpoint is needed. ``q`` is None for every probability when there are no
+    values.
+    """
+    probs = [float(p) for p in probs]
+    v = F.col(value).cast("double")
+    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    approx = _bracket_probs(probs, accuracy)
+    first = vals.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("_v").alias("lo"),
+        F.max("_v").alias("hi"),
+        F.percentile_approx("_v", approx, accuracy).alias("ap"),
+    ).collect()[0]
+    n = first["n"]
+    if n == 0:
+        return 0, [None] * len(probs)
+    ranks = []
+    for p in probs:
+        pos = p * (n - 1)
+        ranks.append((math.floor(pos), math.ceil(pos), pos - math.floor(pos)))
+    brackets = [[first["ap"][2 * i], first["ap"][2 * i + 1]] for i in range(len(probs))]
+
+    def count_below(br):
+        aggs = []
+        for i, (lo_v, hi_v) in enumerate(br):
+            aggs.append(F.count_if(F.col("_v") < F.lit(lo_v)).alias(f"b{i}"))
+            aggs.append(F.count_if(F.col("_v") <= F.lit(hi_v)).alias(f"l{i}"))
+        return vals.agg(*aggs).collect()[0]
+
+    counts = count_below(brackets)
+    bad = [
+        i for i, (lo, hi, _) in enumerate(ranks) if not (counts[f"b{i}"] <= lo and hi < counts[f"l{i}"])
+    ]
+    if bad:
+        # Rare: a sketch bracket missed its rank. Widen those brackets to the whole range.
+        for i in bad:
+            brackets[i] = [first["lo"], first["hi"]]
+        counts = count_below(brackets)
+    inside_of = F.array(
+        *[F.when(F.col("_v").between(F.lit(lo_v), F.lit(hi_v)), F.lit(i)) for i, (lo_v, hi_v) in enumerate(brackets)]
+    )
+    w = Window.partitionBy("_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    need = F.create_map(
+        *[x for i, (lo, hi, _) in enumerate(ranks) for x in (F.lit(i), F.array(F.lit(lo - counts[f"b{i}"]), F.lit(hi - counts[f"b{i}"])))]
+    )
+    inside = (
+        vals.select("_v", F.explode(inside_of).alias("_i"))
+        .where(F.col("_i").isNotNull())
+        .groupBy("_i", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_cum", F.sum("_c").over(w))
+        .withColumn("_need", need[F.col("_i")])
+    )
+    hit_lo = (F.col("_cum") - F.col("_c") <= F.col("_need")[0]) & (F.col("_need")[0] < F.col("_cum"))
+    hit_hi = (F.col("_cum") - F.col("_c") <= F.col("_need")[1]) & (F.col("_need")[1] < F.col("_cum"))
+    picked = {
+        r["_i"]: (r["lo"], r["hi"])
+        for r in inside.groupBy("_i")
+        .agg(F.max(F.when(hit_lo, F.col("_v"))).alias("lo"), F.max(F.when(hit_hi, F.col("_v"))).alias("hi"))
+        .collect()
+    }
+    out = []
+    for i, (_, _, frac) in enumerate(ranks):
+        lo_v, hi_v = picked[i]
+        out.append(lo_v if lo_v == hi_v else lo_v + (hi_v - lo_v) * frac)
+    return n, out
+
+
 def fence_bounds(q1, q3, whisker: float = 1.5):
     iqr = q3 - q1
     return q1 - whisker * iqr, q3 + whisker * iqr
@@ -190,11 +263,11 @@ def global_fences(df: DataFrame, column: str, whisker: float = 1.5):
 
     The result is one row, so taking it to the driver is bounded.
     """
-    rows = iqr_fences(df, column, whisker=whisker).collect()
-    if not rows:
+    n, (q1, q3) = global_quantiles(df, column, [0.25, 0.75])
+    if n == 0:
         return 0, None, None, None, None
-    r = rows[0]
-    return r["n"], r["q1"], r["q3"], r["lower"], r["upper"]
+    lower, upper = fence_bounds(q1, q3, whisker)
+    return n, q1, q3, lower, upper
 
 
 def iqr_filter(df: DataFrame, column: str = "TransactionAmountINR", whisker: float = 1.5) -> DataFrame:

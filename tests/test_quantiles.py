@@ -76,3 +76,14 @@ def test_sample_is_deterministic_and_stratified(spark):
     for r in a.groupBy("s").count().collect():
         m = 10000
         assert abs(r["count"] - 0.01 * m) <= 4 * (0.0099 * m) ** 0.5 + 1
+
+
+def test_global_quantiles_match_numpy(spark):
+    from ledgerline.operators.quantiles import global_quantiles
+
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.lognormal(3, 2, 5000).round(2), np.zeros(3000), [1e9]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(6)
+    n, qs = global_quantiles(df, "v", [0.25, 0.5, 0.75, 0.999], accuracy=100)
+    assert n == len(vals)
+    assert qs == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75, 0.999])), rel=1e-12)
