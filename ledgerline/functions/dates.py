@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_ISO_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])-(0?[1-9]|[12][0-9]|3[01])$"
 
 
 def _col(c):
@@ -74,8 +74,15 @@ def _pivot_two_digit_year(d: Column) -> Column:
     return F.when(F.year(d) >= 2069, F.add_months(d, -1200)).otherwise(d)
 
 
-_TWO_DIGIT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
-_FOUR_DIGIT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DAY = "(0?[1-9]|[12][0-9]|3[01])"
+_MONTH = "(0?[1-9]|1[0-2])"
+
+
+def _shape(order: str, year_digits: int) -> str:
+    """Text shape of one reading; day and month ranges are checked here so the parser is only
+    asked about plausible text (a failed parse costs far more than a pattern test)."""
+    first, second = (_DAY, _MONTH) if order == "dmy" else (_MONTH, _DAY)
+    return f"^{first}/{second}/[0-9]{{{year_digits}}}$"
 
 
 def parse_date(c, orders=("dmy",), year_digits=(2,)) -> Column:
@@ -90,9 +97,11 @@ def parse_date(c, orders=("dmy",), year_digits=(2,)) -> Column:
         if order in ("dmy", "mdy"):
             fmt = "d/M" if order == "dmy" else "M/d"
             if 2 in year_digits:
-                attempts.append(F.when(c.rlike(_TWO_DIGIT), _pivot_two_digit_year(F.try_to_date(c, f"{fmt}/yy"))))
+                attempts.append(
+                    F.when(c.rlike(_shape(order, 2)), _pivot_two_digit_year(F.try_to_date(c, f"{fmt}/yy")))
+                )
             if 4 in year_digits:
-                attempts.append(F.when(c.rlike(_FOUR_DIGIT), F.try_to_date(c, f"{fmt}/yyyy")))
+                attempts.append(F.when(c.rlike(_shape(order, 4)), F.try_to_date(c, f"{fmt}/yyyy")))
         elif order == "iso":
             attempts.append(F.when(c.rlike(_ISO_PATTERN), F.try_to_date(c, "yyyy-M-d")))
         else:

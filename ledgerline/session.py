@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +28,17 @@ def checkpoint_dir(spark) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, so later passes re-read the result.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, which survives the loss of
-    executors. Without a checkpoint folder the rows are persisted to memory and disk instead, and
-    lost blocks are recomputed from the lineage.
+    The rows are written as a Parquet table under the session's checkpoint folder (the shared
+    location the cluster names for intermediate data) and read back: the result survives the
+    loss of executors, is compressed and columnar, and carries file sizes the planner can use.
+    Without a checkpoint folder the rows are persisted to memory and disk instead, and lost
+    blocks are recomputed from the lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    root = checkpoint_dir(df.sparkSession)
+    if root:
+        path = f"{root.rstrip('/')}/ledgerline-stage/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
