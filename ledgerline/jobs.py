@@ -55,8 +55,8 @@ def curated_survivors(spark: SparkSession, folder: str) -> pipelines.CuratedResu
     key = (id(spark), spark.sparkContext.applicationId, _fingerprint(folder))
     hit = _SURVIVORS.get(key)
     if hit is None:
-        result = pipelines.curated_survivors(_landing(spark, folder))
-        hit = pipelines.CuratedResult(materialize(result.survivors), result.rounds)
+        # The cleaned rows are staged as Parquet inside; survivors are literal filters over them.
+        hit = pipelines.curated_survivors(_landing(spark, folder))
         _SURVIVORS.clear()
         _SURVIVORS[key] = hit
     return hit

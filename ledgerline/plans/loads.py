@@ -169,9 +169,12 @@ FACT_LOAD_COLUMNS = ["TransactionID", "TransactionDate", "TransactionTime", "Tra
 
 def pending_fact_rows(landing: DataFrame, load_log: DataFrame) -> DataFrame:
     """Cleaned rows of the pending files, ready to append to the fact (repeats removed feed-wide)."""
-    pending = pending_files(landing, load_log).select("source_file")
+    from ledgerline.session import broadcast_if_small, materialize
+
+    # One row per landing file: staged, then broadcast only if the file count is small.
+    pending = materialize(pending_files(landing, load_log).select("source_file"))
     clean = clean_landing(landing, with_arrival=True)
-    return clean.join(F.broadcast(pending), "source_file", "left_semi").select(
+    return clean.join(broadcast_if_small(pending), "source_file", "left_semi").select(
         "TransactionID",
         "TransactionDate",
         "TransactionTime",
