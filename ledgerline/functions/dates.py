@@ -120,6 +120,11 @@ def repair_century(dob, txn, inclusive: bool = True) -> Column:
     return F.add_months(dob, F.when(future, -1200).otherwise(0))
 
 
+def cutoff_date(txn) -> Column:
+    """1 January of the year 100 years before the transaction: the oldest birth date kept."""
+    return F.make_date(F.year(_col(txn)) - 100, F.lit(1), F.lit(1))
+
+
 def age_years(txn, dob) -> Column:
     """Age as a difference of calendar years; birthdays are ignored."""
     return (F.year(_col(txn)) - F.year(_col(dob))).cast("bigint")

@@ -80,4 +80,25 @@ def read_raw_csv(
     return df
 
 
-__all__ = ["LANDING_EXTRA", "normalize_landing", "read_landing", "read_raw_csv", "read_table", "table_path"]
+def read_csv_inferred(spark: SparkSession, paths, recursive: bool = True) -> DataFrame:
+    """Headed CSV with null tokens as null and each column typed the way the scripts' reader does.
+
+    One aggregate pass decides per column: bigint when every value is an integer, else double
+    when every value is a number, else string; the columns are then cast in one projection.
+    """
+    from ledgerline.operators.profiling import infer_types
+
+    text = read_raw_csv(spark, paths, recursive=recursive, null_tokens=True, with_source=False)
+    types = {r["column_name"]: r["inferred_type"] for r in infer_types(text, text.columns).collect()}
+    return text.select(*[F.col(c).cast(types[c]).alias(c) for c in text.columns])
+
+
+__all__ = [
+    "LANDING_EXTRA",
+    "normalize_landing",
+    "read_csv_inferred",
+    "read_landing",
+    "read_raw_csv",
+    "read_table",
+    "table_path",
+]

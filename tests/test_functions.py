@@ -126,3 +126,14 @@ def test_utc_helpers_ignore_session_zone(spark):
         assert row[1] == int(dt.datetime(2024, 1, 1, 23, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
+
+
+def test_cutoff_and_strict_cast(spark):
+    from ledgerline.functions.dates import cutoff_date
+    from ledgerline.functions.numbers import cast_numeric
+
+    df = spark.createDataFrame([(D(2016, 8, 2), "1.5"), (D(2016, 8, 2), "abc")], "t date, x string")
+    assert [r[0] for r in df.select(cutoff_date("t")).collect()] == [D(1916, 1, 1)] * 2
+    assert [r[0] for r in df.select(cast_numeric("x")).collect()] == [1.5, None]
+    with pytest.raises(Exception):
+        df.select(cast_numeric("x", strict=True)).collect()
