@@ -21,7 +21,6 @@ from ledgerline.operators import approx, profiling
 from ledgerline.operators.dedupe import duplicate_count as _duplicate_count
 from ledgerline.operators.dedupe import latest_per_customer
 from ledgerline.operators.quantiles import iqr_filter as _iqr_filter
-from ledgerline.operators.quantiles import iqr_filter_sequential as _iqr_sequential
 from ledgerline.operators.segments import kmeans_segments
 from ledgerline.plans import analytics, audits, cleaning, loads, pipelines, reports
 from ledgerline.plans.star import Star, dim_customer_latest, dim_time, dim_transaction

@@ -14,7 +14,6 @@ from ledgerline.operators.quantiles import exact_quantiles, iqr_fences
 from ledgerline.plans.reports import (
     AMOUNT,
     _with_customer,
-    _with_time,
     customers_with_activity,
     location_month_totals,
     quarterly_totals,

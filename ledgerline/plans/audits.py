@@ -10,7 +10,6 @@ from ledgerline.functions.nulls import null_tokens_to_null
 from ledgerline.operators.profiling import summarize
 from ledgerline.plans.cleaning import MAX_AGE, MIN_AGE, distinct_lines
 from ledgerline.schemas import RAW_FIELDS
-from ledgerline.sources.landing import normalize_landing
 
 DAY_FIRST_ANY = DatePolicy(("dmy",), (2, 4))
 MONTH_FIRST_ANY = DatePolicy(("mdy",), (2, 4))

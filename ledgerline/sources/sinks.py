@@ -41,10 +41,14 @@ class FolderWarehouse:
         return write_counted(df, lambda d: d.write.mode("append").format(self.fmt).save(self.path(name)))
 
     def write_partitions(self, name: str, df: DataFrame, partition_by) -> int:
-        """Overwrite only the partitions present in ``df`` (with dynamic partition overwrite on)."""
+        """Overwrite only the partitions present in ``df``; other partitions are left as they are."""
         return write_counted(
             df,
-            lambda d: d.write.mode("overwrite").partitionBy(*partition_by).format(self.fmt).save(self.path(name)),
+            lambda d: d.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .format(self.fmt)
+            .save(self.path(name)),
         )
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:

@@ -73,3 +73,29 @@ def test_orphan_customers(spark):
     cust = spark.createDataFrame([("C1",)], "CustomerID string")
     got = [(r["CustomerID"], r["rows"]) for r in loads.orphan_customers(staging, cust).collect()]
     assert got == [("C2", 2)]
+
+
+def test_incremental_load_is_restart_safe(spark, scratch):
+    from helpers import landing_rows
+    from ledgerline.plans.loads import LOAD_LOG_SCHEMA, run_incremental_load
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up lines in three delivered files; the first file was loaded before.
+    landing = landing_rows(spark, [
+        {"TransactionID": "T1", "source_file": "f1.csv"},
+        {"TransactionID": "T2", "source_file": "f2.csv"},
+        {"TransactionID": "T1", "source_file": "f3.csv", "landed_at": t + dt.timedelta(days=30)},  # repeat of f1
+        {"TransactionID": "T3", "source_file": "f3.csv"},
+    ])
+    log = spark.createDataFrame([(1, "f1.csv", 1, "SUCCEEDED", t, t, None)], LOAD_LOG_SCHEMA)
+    wh = FolderWarehouse(scratch)
+    first = run_incremental_load(spark, landing, log, wh)
+    fact = wh.read(spark, "transaction_by_file")
+    assert sorted(r["TransactionID"] for r in fact.collect()) == ["T2", "T3"]
+    assert first["files"] == 2
+    # A rerun after a stop before the runs were marked done rewrites the same partitions.
+    run_incremental_load(spark, landing, log, wh)
+    assert sorted(r["TransactionID"] for r in wh.read(spark, "transaction_by_file").collect()) == ["T2", "T3"]
+    # With the recorded runs as history nothing is pending.
+    history = log.unionByName(wh.read(spark, "load_log").select(*log.columns))
+    assert loads.pending_files(landing, history).count() == 0
