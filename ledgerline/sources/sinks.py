@@ -146,9 +146,10 @@ def write_csv_snappy(df: DataFrame, path: str, partition_by=()) -> int:
 def scratch_warehouse(spark: SparkSession, label: str) -> FolderWarehouse:
     """A fresh folder of tables for one run, inside the session's checkpoint folder.
 
-    The checkpoint folder is the shared location the cluster provides for intermediate data.
+    The checkpoint folder is the shared location the cluster provides for intermediate data;
+    without one, the session's table warehouse location is used.
     """
-    root = checkpoint_dir(spark)
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if root is None:
         raise RuntimeError("set spark.checkpoint.dir (a shared folder) to write working tables")
     return FolderWarehouse(os.path.join(root, "ledgerline", f"{label}-{uuid.uuid4().hex[:12]}"))
