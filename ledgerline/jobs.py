@@ -352,7 +352,7 @@ def curated_etl_keep_history(spark, folder):
 def basic_etl(spark, folder):
     """The lighter profile: writes the three tables and returns the per-transaction customer table."""
     wh = scratch_warehouse(spark, "basic")
-    pipelines.load_star(pipelines.basic_tables(_landing(spark, folder)), wh)
+    pipelines.load_star(pipelines.basic_tables(_landing(spark, folder), stage=True), wh)
     return wh.read(spark, "customer")
 
 

@@ -60,10 +60,10 @@ def keep_history_star(survivors: DataFrame) -> Star:
 
 def load_star(star: Star, warehouse, names=("customer", "transaction", "time")) -> dict[str, int]:
     """Replace the three star tables; returns rows written per table."""
-    written = {}
-    for name, df in zip(names, (star.customer, star.fact, star.time)):
-        written[name] = warehouse.replace(name, df)
-    return written
+    from ledgerline.sources.sinks import run_writes
+
+    tables = dict(zip(names, (star.customer, star.fact, star.time)))
+    return run_writes({name: (lambda n=name, d=df: warehouse.replace(n, d)) for name, df in tables.items()})
 
 
 def run_curated(landing: DataFrame, warehouse, staging_name: str = "staging", batch_size: int = 1000) -> dict:
@@ -79,9 +79,16 @@ def run_curated(landing: DataFrame, warehouse, staging_name: str = "staging", ba
     return {"rows_appended": appended, "written": written, "rounds": result.rounds}
 
 
-def basic_tables(landing: DataFrame) -> Star:
-    """The lighter profile's star: customer rows per transaction (with birth date), fact and time."""
+def basic_tables(landing: DataFrame, stage: bool = False) -> Star:
+    """The lighter profile's star: customer rows per transaction (with birth date), fact and time.
+
+    With ``stage`` the cleaned rows are staged once, so loading the three tables cleans once.
+    """
     rows = clean_landing(landing, rules=BASIC)
+    if stage:
+        from ledgerline.session import materialize
+
+        rows = materialize(rows)
     fact = dim_transaction(rows)
     return Star(customer=rows.select(*WIDE_CUSTOMER_COLUMNS), fact=fact, time=dim_time(fact))
 
@@ -111,9 +118,22 @@ def lake_clean(raw_text: DataFrame) -> DataFrame:
     come out as timestamps at 00:00 UTC.
     """
     df = raw_text.select(*[empty_to_null(c).alias(c) for c in RAW_FIELDS])
-    txn = LAKE.parse(F.col("TransactionDate"))
-    dob = repair_century(LAKE.parse(F.col("CustomerDOB")), txn, inclusive=False)
-    parsed = df.withColumns({"_txn": txn, "_dob": dob}).withColumn("_age", age_years("_txn", "_dob"))
+    # The dates are parsed inside a generator: the optimizer cannot copy a generator's output
+    # into later filters, so each date is parsed once per row however often it is tested.
+    parsed = df.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    LAKE.parse(F.col("TransactionDate")).alias("_txn"),
+                    LAKE.parse(F.col("CustomerDOB")).alias("_dob_read"),
+                )
+            )
+        ),
+    )
+    parsed = parsed.withColumn("_dob", repair_century("_dob_read", "_txn", inclusive=False)).withColumn(
+        "_age", age_years("_txn", "_dob")
+    )
     no_missing = F.lit(True)
     for c in ("TransactionID", "CustomerID", "CustGender", "CustLocation", "CustAccountBalance",
               "TransactionTime", "TransactionAmountINR"):
@@ -160,14 +180,17 @@ def lake_tables(cleaned: DataFrame) -> Star:
 def run_lake(raw_text: DataFrame, csv_root: str, catalog) -> dict:
     """Clean, then write each table as Snappy CSV (one folder per table) and append it to the catalog."""
     from ledgerline.session import materialize
-    from ledgerline.sources.sinks import write_csv_snappy
+    from ledgerline.sources.sinks import run_writes, write_csv_snappy
 
     cleaned = materialize(lake_clean(raw_text))
     star = lake_tables(cleaned)
-    out = {}
+    writes = {}
     for name, df in star.tables().items():
-        out[f"csv:{name}"] = write_csv_snappy(df, f"{csv_root.rstrip('/')}/{name}")
-        out[f"catalog:{name}"] = catalog.append(name, df)
+        writes[f"csv:{name}"] = lambda n=name, d=df: write_csv_snappy(d, f"{csv_root.rstrip('/')}/{n}")
+        writes[f"catalog:{name}"] = lambda n=name, d=df: catalog.append(n, d)
+    if hasattr(catalog, "ensure"):
+        catalog.ensure(raw_text.sparkSession)
+    out = run_writes(writes)
     out["cleaned"] = cleaned
     return out
 

@@ -131,6 +131,21 @@ class JdbcWarehouse:
         return reader.load()
 
 
+def run_writes(writes: dict, max_parallel: int = 6) -> dict:
+    """Run independent writes as concurrent Spark jobs; returns each write's result by name.
+
+    Small tables alone do not fill a cluster, so their writes are submitted together and share
+    the executors; each write still commits on its own.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(writes) <= 1:
+        return {name: fn() for name, fn in writes.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_csv_snappy(df: DataFrame, path: str, partition_by=()) -> int:
     """Headed CSV compressed with Snappy, optionally partitioned into key folders."""
 
