@@ -62,17 +62,20 @@ def with_typed_columns(df: DataFrame, rules: CleaningRules = CURATED) -> DataFra
     """Add typed values derived from the raw text fields (null where a value does not parse).
 
     ``_bal``, ``_amt``, ``_time``, ``_txn``, ``_dob_read`` (as read), ``_dob`` (after the century
-    repair) and ``_age``. Added in stages so each parse runs once per row.
+    repair) and ``_age``.
+
+    The parses run inside a generator (``inline`` of a one-element array). The optimizer cannot
+    copy a generator's output into the filters above it, so every value is parsed once per row
+    however many rules test it, and the rules can run before any shuffle.
     """
-    df = df.withColumns(
-        {
-            "_bal": F.when(F.col("CustAccountBalance").rlike(DECIMAL_PATTERN), F.col("CustAccountBalance").cast("double")),
-            "_amt": F.when(F.col("TransactionAmountINR").rlike(DECIMAL_PATTERN), F.col("TransactionAmountINR").cast("double")),
-            "_time": F.when(F.col("TransactionTime").rlike(INTEGER_PATTERN), F.col("TransactionTime").try_cast("bigint")),
-        }
+    parsed = F.struct(
+        F.when(F.col("CustAccountBalance").rlike(DECIMAL_PATTERN), F.col("CustAccountBalance").cast("double")).alias("_bal"),
+        F.when(F.col("TransactionAmountINR").rlike(DECIMAL_PATTERN), F.col("TransactionAmountINR").cast("double")).alias("_amt"),
+        F.when(F.col("TransactionTime").rlike(INTEGER_PATTERN), F.col("TransactionTime").try_cast("bigint")).alias("_time"),
+        rules.txn_policy.parse(F.col("TransactionDate")).alias("_txn"),
+        rules.dob_policy.parse(F.col("CustomerDOB")).alias("_dob_read"),
     )
-    df = rules.txn_policy.add(df, "TransactionDate", "_txn")
-    df = rules.dob_policy.add(df, "CustomerDOB", "_dob_read")
+    df = df.select("*", F.inline(F.array(parsed)))
     df = df.withColumn("_dob", repair_century("_dob_read", "_txn", rules.inclusive_repair))
     return df.withColumn("_age", age_years("_txn", "_dob"))
 
@@ -126,18 +129,23 @@ def distinct_lines(
     rules: CleaningRules = CURATED,
     with_arrival: bool = False,
     normalized: bool = False,
+    require_dates: bool = False,
+    require_age: bool = False,
 ) -> DataFrame:
     """One row per distinct line (nine fields) that has no missing field, an allowed gender and
     valid numbers, with its typed helper columns and the date and age checks.
 
-    The cheap text checks run before the one shuffle (on the nine fields); the typed values ride
-    through it as ``first`` aggregates and the date and age checks are applied after it. Keeping
-    the date checks above the aggregate also stops the optimizer from copying the date parsing
-    into every conjunct of one pushed-down filter.
+    ``require_dates`` / ``require_age`` also apply those rules before the shuffle. The one
+    shuffle is on the nine fields; typed values ride through it as ``first`` aggregates.
     """
     df = landing if normalized else normalize_landing(landing)
     typed = _with_checks(df, rules)
-    pre = typed.where(F.col("_ok_missing") & F.col("_ok_gender") & F.col("_ok_number"))
+    keep = F.col("_ok_missing") & F.col("_ok_gender") & F.col("_ok_number")
+    if require_dates or require_age:
+        keep = keep & F.col("_ok_date")
+    if require_age:
+        keep = keep & F.col("_ok_age")
+    pre = typed.where(keep)
     carried = ("_bal", "_amt", "_time", "_txn", "_dob_read", "_dob", "_age")
     aggs = [F.first(c).alias(c) for c in carried]
     if with_arrival:
@@ -169,9 +177,9 @@ def clean_landing(
     Every check is a function of the nine fields, so all copies of a line share a verdict and
     removing repeats before or after the checks gives the same rows.
     """
-    lines = distinct_lines(landing, rules, with_arrival, normalized)
+    lines = distinct_lines(landing, rules, with_arrival, normalized, require_dates=True, require_age=True)
     extra = ("source_file", "landed_at") if with_arrival else ()
-    return lines.where(F.col("_ok_date") & F.col("_ok_age")).select(*_clean_projection(extra))
+    return lines.select(*_clean_projection(extra))
 
 
 def classify_landing(landing: DataFrame, normalized: bool = False) -> DataFrame:
