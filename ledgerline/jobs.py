@@ -27,7 +27,7 @@ from ledgerline.plans.star import Star, dim_customer_latest, dim_time, dim_trans
 from ledgerline.schemas import CLEAN_COLUMNS, CUSTOMER_COLUMNS, RAW_FIELDS
 from ledgerline.session import materialize
 from ledgerline.sources.landing import read_landing, read_table
-from ledgerline.sources.sinks import CatalogWarehouse, scratch_warehouse
+from ledgerline.sources.sinks import CatalogWarehouse, run_writes, scratch_warehouse
 
 _SURVIVORS: dict = {}
 
@@ -79,8 +79,7 @@ def landing_quarantine(spark, folder):
     landing = _landing(spark, folder)
     lines = materialize(cleaning.classify_landing_lines(landing))
     wh = scratch_warehouse(spark, "quarantine")
-    wh.replace(
-        "clean",
+    accepted = (
         lines.where(F.col("reason").isNull()).select(
             "TransactionID",
             "CustomerID",
@@ -92,10 +91,10 @@ def landing_quarantine(spark, folder):
             F.col("_time").alias("TransactionTime"),
             F.col("_amt").alias("TransactionAmountINR"),
             F.col("_age").alias("Age"),
-        ),
+        )
     )
     rejected = lines.where(F.col("reason").isNotNull()).select(*RAW_FIELDS, "source_file", "landed_at", "reason")
-    wh.replace("quarantine", rejected)
+    run_writes({"clean": lambda: wh.replace("clean", accepted), "quarantine": lambda: wh.replace("quarantine", rejected)})
     return wh.read(spark, "quarantine")
 
 
@@ -408,10 +407,9 @@ def report_suite(spark, folder):
     star = history_star(spark, folder)
     pipelines.load_star(star, wh)
     customer, fact, time = wh.read(spark, "customer"), wh.read(spark, "transaction"), wh.read(spark, "time")
-    written = []
-    for name, df in reports.all_reports(customer, fact, time).items():
-        written.append((name, wh.replace(name, df)))
-    return spark.createDataFrame(written, "report string, rows bigint")
+    todo = reports.all_reports(customer, fact, time)
+    written = run_writes({name: (lambda n=name, d=df: wh.replace(n, d)) for name, df in todo.items()})
+    return spark.createDataFrame(sorted(written.items()), "report string, rows bigint")
 
 
 def customer_360(spark, folder):
