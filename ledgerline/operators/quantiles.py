@@ -23,7 +23,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import broadcast_if_small, materialize
+from ledgerline.session import broadcast_if_small, materialize, materialize_observed
 
 DEFAULT_ACCURACY = 20_000
 _ALL = "__all__"
@@ -80,8 +80,8 @@ def exact_quantiles(
             F.ceil(pos).cast("bigint").alias(f"_hi{i}"),
             (pos - F.floor(pos)).alias(f"_f{i}"),
         ]
-    stats = materialize(stats.select(*cols))
-    n_groups = stats.count()
+    stats, seen = materialize_observed(stats.select(*cols), groups=F.count(F.lit(1)))
+    n_groups = int(seen["groups"] or 0)
 
     def rank_counts(st):
         joined = vals.join(broadcast_if_small(st, n_groups), keys)
@@ -94,11 +94,11 @@ def exact_quantiles(
     def holds(i):
         return (F.col(f"_below{i}") <= F.col(f"_lo{i}")) & (F.col(f"_hi{i}") < F.col(f"_le{i}"))
 
-    checked = materialize(rank_counts(stats))
     all_hold = F.lit(True)
     for i in range(k):
         all_hold = all_hold & holds(i)
-    if checked.where(~all_hold).limit(1).count() > 0:
+    checked, seen = materialize_observed(rank_counts(stats), missed=F.count_if(~all_hold))
+    if int(seen["missed"] or 0) > 0:
         # Rare: a sketch bracket missed its rank. Widen those brackets to the whole group.
         widened = checked.select(
             *keys,

@@ -44,6 +44,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def materialize_observed(df: DataFrame, **metrics):
+    """``materialize`` that also returns aggregate metrics observed while the rows are written.
+
+    ``metrics`` maps names to aggregate expressions (for example ``rows=F.count(F.lit(1))``); they
+    are computed in the same pass as the write, saving a separate job.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(f"stage-{uuid.uuid4().hex}")
+    observed = df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()])
+    staged = materialize(observed)
+    return staged, dict(obs.get)
+
+
 def broadcast_if_small(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is known to be within ``limit``.
 

@@ -87,3 +87,29 @@ def test_global_quantiles_match_numpy(spark):
     n, qs = global_quantiles(df, "v", [0.25, 0.5, 0.75, 0.999], accuracy=100)
     assert n == len(vals)
     assert qs == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75, 0.999])), rel=1e-12)
+
+
+def test_missed_brackets_are_widened(spark, monkeypatch):
+    from ledgerline.operators import quantiles
+
+    # Brackets with no margin miss their ranks; the result must still be exact.
+    monkeypatch.setattr(quantiles, "_bracket_probs", lambda probs, accuracy: [p for p in probs for _ in (0, 1)])
+    seen = []
+    real = quantiles.materialize_observed
+
+    def spy(df, **metrics):
+        staged, values = real(df, **metrics)
+        seen.append(values)
+        return staged, values
+
+    monkeypatch.setattr(quantiles, "materialize_observed", spy)
+    rng = np.random.default_rng(5)
+    rows = [(f"g{i % 3}", float(x)) for i, x in enumerate(rng.normal(0, 1, 3000).round(6))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["q0"], r["q1"]) for r in quantiles.exact_quantiles(df, "v", [0.3, 0.9], by=["g"], accuracy=50).collect()}
+    n, overall = quantiles.global_quantiles(df, "v", [0.3, 0.9], accuracy=50)
+    assert overall == pytest.approx(list(np.quantile([v for _, v in rows], [0.3, 0.9])))
+    for g in got:
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == pytest.approx(tuple(np.quantile(vals, [0.3, 0.9])))
+    assert any(v.get("missed", 0) > 0 for v in seen)
