@@ -553,6 +553,33 @@ SELECT time_bucket(INTERVAL 1 HOUR, landed_at) AS window_start, CustLocation, co
   {_MONEY.format(c="TransactionAmountINR")} AS amount
 FROM clean GROUP BY 1, 2"""
 
+PROFILE_NUMERIC_SQL = f"WITH {CLEAN_CTES} " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+  CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min,
+  quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75,
+  CAST(max({c}) AS DOUBLE) AS max
+FROM clean"""
+    for c in ("CustAccountBalance", "TransactionTime", "TransactionAmountINR", "Age")
+)
+
+_INT_RE = "'[+-]?[0-9]+'"
+_DBL_RE = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+INFER_COLUMN_TYPES_SQL = f"WITH {NORMALIZED_LANDING_CTE} " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, {i + 1} AS position,
+  CASE WHEN count({c}) = 0 THEN 'string'
+    WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {_INT_RE})) = 0 THEN 'bigint'
+    WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {_DBL_RE})) = 0 THEN 'double'
+    ELSE 'string' END AS inferred_type,
+  CASE WHEN count({c}) = 0 THEN 0
+    WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {_INT_RE})) = 0 THEN 0
+    WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {_DBL_RE})) = 0
+      THEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {_INT_RE}))
+    ELSE count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {_DBL_RE})) END AS bad_values
+FROM normalized"""
+    for i, c in enumerate(_RAW)
+)
+
 # Only queries whose whole result SQL states are listed.
 BY_QUERY = {
     "landing_clean": LANDING_CLEAN_SQL,
@@ -616,6 +643,8 @@ BY_QUERY = {
     "stream_latest_customer_state": STREAM_LATEST_CUSTOMER_STATE_SQL,
     "stream_location_hourly_counts": STREAM_LOCATION_HOURLY_COUNTS_SQL,
     "stream_landing_clean_append": LANDING_CLEAN_SQL,
+    "profile_numeric": PROFILE_NUMERIC_SQL,
+    "infer_column_types": INFER_COLUMN_TYPES_SQL,
 }
 
 
