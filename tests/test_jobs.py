@@ -80,8 +80,7 @@ def test_approx_iqr_filter_bounds(spark, small_dir):
     clean = jobs.landing_clean(spark, small_dir)
     vals = np.sort(np.array([r[0] for r in clean.select("TransactionAmountINR").collect()]))
     n = len(vals)
-    at = lambda q: vals[int(np.ceil(q * n)) - 1]
-    a, b, c, d = at(0.24), at(0.26), at(0.74), at(0.76)
+    a, b, c, d = (vals[int(np.ceil(q * n)) - 1] for q in (0.24, 0.26, 0.74, 0.76))
     kept = np.array([r[0] for r in jobs.approx_iqr_filter(spark, small_dir).select("TransactionAmountINR").collect()])
     lo, hi = kept.min(), kept.max()
     assert 2.5 * a - 1.5 * d <= lo and hi <= 2.5 * d - 1.5 * a
