@@ -176,10 +176,11 @@ def exact_quantiles(
 def global_quantiles(df: DataFrame, value: str, probs, accuracy: int = DEFAULT_ACCURACY):
     """Exact interpolated quantiles over all rows, as Python numbers: ``(n, [q, ...])``.
 
-    The same three passes as ``exact_quantiles`` with every intermediate a single bounded row
-    (or the few values inside the brackets), so the brackets travel to the executors as literals
-    and no join or checkpoint is needed. ``q`` is None for every probability when there are no
-    values.
+    Two passes: one aggregate gives the count and sketch brackets; a second counts the rows
+    below each bracket and ranks the values inside it in the same job. The brackets travel to
+    the executors as literals, so no join or staging is needed, and only a few values per
+    bracket come back. A bracket that misses its rank is widened to the whole range and the
+    second pass repeated. ``q`` is None for every probability when there are no values.
     """
     probs = [float(p) for p in probs]
     v = F.col(value).cast("double")
@@ -199,46 +200,13 @@ def global_quantiles(df: DataFrame, value: str, probs, accuracy: int = DEFAULT_A
         pos = p * (n - 1)
         ranks.append((math.floor(pos), math.ceil(pos), pos - math.floor(pos)))
     brackets = [[first["ap"][2 * i], first["ap"][2 * i + 1]] for i in range(len(probs))]
-
-    def count_below(br):
-        aggs = []
-        for i, (lo_v, hi_v) in enumerate(br):
-            aggs.append(F.count_if(F.col("_v") < F.lit(lo_v)).alias(f"b{i}"))
-            aggs.append(F.count_if(F.col("_v") <= F.lit(hi_v)).alias(f"l{i}"))
-        return vals.agg(*aggs).collect()[0]
-
-    counts = count_below(brackets)
-    bad = [
-        i for i, (lo, hi, _) in enumerate(ranks) if not (counts[f"b{i}"] <= lo and hi < counts[f"l{i}"])
-    ]
-    if bad:
+    picked = _pick_in_brackets(vals, brackets, ranks)
+    missing = [i for i, (lo_v, hi_v) in picked.items() if lo_v is None or hi_v is None]
+    if missing:
         # Rare: a sketch bracket missed its rank. Widen those brackets to the whole range.
-        for i in bad:
+        for i in missing:
             brackets[i] = [first["lo"], first["hi"]]
-        counts = count_below(brackets)
-    inside_of = F.array(
-        *[F.when(F.col("_v").between(F.lit(lo_v), F.lit(hi_v)), F.lit(i)) for i, (lo_v, hi_v) in enumerate(brackets)]
-    )
-    w = Window.partitionBy("_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    need = F.create_map(
-        *[x for i, (lo, hi, _) in enumerate(ranks) for x in (F.lit(i), F.array(F.lit(lo - counts[f"b{i}"]), F.lit(hi - counts[f"b{i}"])))]
-    )
-    inside = (
-        vals.select("_v", F.explode(inside_of).alias("_i"))
-        .where(F.col("_i").isNotNull())
-        .groupBy("_i", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_cum", F.sum("_c").over(w))
-        .withColumn("_need", need[F.col("_i")])
-    )
-    hit_lo = (F.col("_cum") - F.col("_c") <= F.col("_need")[0]) & (F.col("_need")[0] < F.col("_cum"))
-    hit_hi = (F.col("_cum") - F.col("_c") <= F.col("_need")[1]) & (F.col("_need")[1] < F.col("_cum"))
-    picked = {
-        r["_i"]: (r["lo"], r["hi"])
-        for r in inside.groupBy("_i")
-        .agg(F.max(F.when(hit_lo, F.col("_v"))).alias("lo"), F.max(F.when(hit_hi, F.col("_v"))).alias("hi"))
-        .collect()
-    }
+        picked = _pick_in_brackets(vals, brackets, ranks)
     out = []
     for i, (_, _, frac) in enumerate(ranks):
         lo_v, hi_v = picked[i]
@@ -246,6 +214,44 @@ def global_quantiles(df: DataFrame, value: str, probs, accuracy: int = DEFAULT_A
     return n, out
 
 
+def _pick_in_brackets(vals: DataFrame, brackets, ranks) -> dict:
+    """One pass: for each bracket, the values at the wanted 0-based ranks (None if outside it).
+
+    Every row below a bracket adds to one count (a single row per bracket after map-side
+    combining); rows inside are counted per distinct value. Ordered by (below first, value), a
+    running sum gives each inside value's rank range directly.
+    """
+    items = []
+    for i, (lo_v, hi_v) in enumerate(brackets):
+        below = F.col("_v") < F.lit(lo_v)
+        inside = F.col("_v").between(F.lit(lo_v), F.lit(hi_v))
+        items.append(
+            F.when(below, F.struct(F.lit(i).alias("_i"), F.lit(0).alias("_k"), F.lit(None).cast("double").alias("_x")))
+            .when(inside, F.struct(F.lit(i).alias("_i"), F.lit(1).alias("_k"), F.col("_v").alias("_x")))
+        )
+    w = Window.partitionBy("_i").orderBy("_k", "_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = (
+        vals.select(F.explode(F.array(*items)).alias("_t"))
+        .where(F.col("_t").isNotNull())
+        .select("_t.*")
+        .groupBy("_i", "_k", "_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_cum", F.sum("_c").over(w))
+    )
+    lo_rank = F.element_at(F.array(*[F.lit(lo) for lo, _, _ in ranks]), F.col("_i") + 1)
+    hi_rank = F.element_at(F.array(*[F.lit(hi) for _, hi, _ in ranks]), F.col("_i") + 1)
+    before = F.col("_cum") - F.col("_c")
+    is_value = F.col("_k") == 1
+    rows = counted.groupBy("_i").agg(
+        F.max(F.when(is_value & (before <= lo_rank) & (lo_rank < F.col("_cum")), F.col("_x"))).alias("lo"),
+        F.max(F.when(is_value & (before <= hi_rank) & (hi_rank < F.col("_cum")), F.col("_x"))).alias("hi"),
+    ).collect()
+    picked = {i: (None, None) for i in range(len(brackets))}
+    for r in rows:
+        picked[r["_i"]] = (r["lo"], r["hi"])
+    return picked
+
+
 def fence_bounds(q1, q3, whisker: float = 1.5):
     iqr = q3 - q1
     return q1 - whisker * iqr, q3 + whisker * iqr
