@@ -1,19 +1,19 @@
-"""Near-duplicate documents: an exact Jaccard join on word shingles with signature trees.
+"""Near-duplicate documents: a Jaccard join on word shingles with signature trees.
 
 Two documents link when their sets of five-word shingles overlap by 75 percent or more. The join
 finds every link's group, however large, without listing the pairs:
 
 1. Documents with equal sets are one from here on.
-2. Two sets that similar share a shingle among the first quarter of each, in any order of shingles
-   common to all. The order puts frequent shingles last, so few documents share one by chance.
-   Documents that share such a shingle form a block.
-3. Within a block a signature tree is joined with itself. A block too large for one task is split,
-   and every pair of its parts is a task.
+2. Documents are dealt into blocks. Each set has BANDS keys, each made of ROWS independent minima over
+   its shingles, and sets that share a key are in one block. Two sets with the least similarity that
+   links them share none with a chance below one in a billion.
+3. Within a block a signature tree is joined with itself, by exact overlaps. A block too large for one
+   task is split, and every pair of its parts is a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,72 +25,37 @@ from ledgerline.llm.signature_tree import SignatureTree
 from ledgerline.llm.text_batches import mix, shingle_sets
 
 PERCENT = 75
-FREQUENT_SHARE = 0.002
+BANDS = 55
+ROWS = 4
 TASK_SHINGLES = 4_000_000
-
-
-def frequent_shingles(docs: DataFrame, share: float = FREQUENT_SHARE) -> np.ndarray:
-    """Shingles in about `share` of the documents or more, the most frequent last.
-
-    Every document is counted. A task passes on what is frequent among its own, and the sums decide,
-    so at most the mean set size divided by `share` reaches the driver. The result only orders
-    shingles; links don't depend on it.
-    """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-
-        def told() -> pa.RecordBatch:
-            shingles, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            kept = counts >= max(4, share * len(waiting))
-            return pa.RecordBatch.from_arrays([pa.array(shingles[kept].view(np.int64)), pa.array(counts[kept])], ["shingle", "n"])
-
-        size = 0
-        for batch in batches:
-            for found in shingle_sets(batch.column("text")):
-                waiting.append(found)
-                size += len(found)
-                if size > 2_000_000:
-                    yield told()
-                    waiting, size = [], 0
-        if waiting:
-            yield told()
-
-    least = max(4, share * docs.count())
-    counts = docs.select("text").mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = sorted((row["n"], row["shingle"]) for row in counts.where(F.col("n") >= least).collect())
-    return np.array([shingle for _, shingle in rows], np.int64).view(np.uint64)
-
-
-def _features(prefix: bool, frequent: object) -> Callable:
-    """For each document: its set's size and a 128-bit key of the set, with the set's first quarter if asked."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_value = np.sort(frequent.value)
-        rank = np.argsort(frequent.value, kind="stable")
-        for batch in batches:
-            sizes, low, high, firsts = [], [], [], []
-            for found in shingle_sets(batch.column("text")):
-                sizes.append(len(found))
-                low.append(int(found.sum(dtype=np.uint64).view(np.int64)))
-                high.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)))
-                if prefix:
-                    length = len(found) - -(-PERCENT * len(found) // 100) + 1 if len(found) else 0
-                    if len(by_value) and length:
-                        at = np.minimum(np.searchsorted(by_value, found), len(by_value) - 1)
-                        often = by_value[at] == found
-                        last = found[often][np.argsort(rank[at[often]], kind="stable")]
-                        found = np.concatenate([found[~often], last])
-                    firsts.append(found[:length].view(np.int64))
-            arrays = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64())]
-            names = ["doc_id", "n_shingles", "low", "high"]
-            if prefix:
-                offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in firsts])]), pa.int32())
-                arrays.append(pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))))
-                names.append("first")
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    return read
+_MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def block_keys(shingles: np.ndarray) -> np.ndarray:
+    """The keys of a set that is not empty."""
+    least = np.full(BANDS * ROWS, (1 << 64) - 1, np.uint64)
+    for at in range(0, len(shingles), 1024):
+        np.minimum(least, (shingles[at : at + 1024, None] * _MULTIPLIERS).min(0), out=least)
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for row in least.reshape(ROWS, BANDS):
+        keys = mix(keys * np.uint64(3) + row)
+    return keys
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document: the size of its set, a 128-bit key of the set, and the block keys."""
+    for batch in batches:
+        sizes, low, high, keys = [], [], [], [np.zeros(0, np.uint64)]
+        for found in shingle_sets(batch.column("text")):
+            sizes.append(len(found))
+            low.append(int(found.sum(dtype=np.uint64).view(np.int64)))
+            high.append(int(mix(found).sum(dtype=np.uint64).view(np.int64)))
+            if len(found):
+                keys.append(block_keys(found))
+        ends = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64) > 0) * BANDS])
+        blocks = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
+        numbers = [pa.array(x, pa.int64()) for x in (sizes, low, high)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers, blocks], ["doc_id", "n_shingles", "low", "high", "keys"])
 
 
 def _joined(block: pa.Table) -> pa.Table:
@@ -114,17 +79,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
-    schema = f"doc_id {id_type}, n_shingles long, low long, high long"
-    features = docs.mapInArrow(_features(False, frequent), schema)
-    equal = docs.mapInArrow(_features(True, frequent), f"{schema}, first array<long>").where("n_shingles > 0 and doc_id is not null")
-    equal = equal.groupBy("low", "high").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
-
-    entries = equal.select("doc_id", "n_shingles", F.explode("first").alias("shingle")).repartition("shingle")
-    shared = entries.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    members = saved(entries.join(shared.hint("shuffle_hash"), "shingle").select("doc_id", "n_shingles", "leader").distinct())
-    blocks = connected_components(members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
-    blocks = blocks.join(members.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
+    features = saved(docs.mapInArrow(_features, f"doc_id {id_type}, n_shingles long, low long, high long, keys array<long>"))
+    equal = features.where("n_shingles > 0 and doc_id is not null").groupBy("low", "high")
+    equal = equal.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+
+    entries = equal.select("doc_id", F.explode("keys").alias("key")).repartition("key")
+    shared = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
+    pairs = entries.join(shared.select("key", "leader").hint("shuffle_hash"), "key")
+    blocks = connected_components(pairs.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+    sizes = features.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
+    blocks = saved(blocks.join(sizes, "node"))
+
     parts = blocks.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("parts"))
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
     placed = blocks.join(parts, "component").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -132,13 +97,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = docs.join(placed, "doc_id").groupBy("component", "part", "other").applyInArrow(_joined, f"a {id_type}, b {id_type}")
 
     groups = connected_components(links)
-    least = equal_sets(features).join(groups, F.col("least") == F.col("node"), "left")
+    least = equal.select("low", "high", F.col("doc_id").alias("least")).join(groups, F.col("least") == F.col("node"), "left")
     least = least.select("low", "high", F.coalesce("component", "least").alias("component_id"))
     found = features.join(least, ["low", "high"], "left")
     alone = (F.col("n_shingles") == 0) | F.col("component_id").isNull()
     return found.select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
-
-
-def equal_sets(features: DataFrame) -> DataFrame:
-    """The smallest doc_id of each set of shingles."""
-    return features.where("n_shingles > 0").groupBy("low", "high").agg(F.min("doc_id").alias("least"))
