@@ -24,8 +24,8 @@ from ledgerline.llm.text_batches import byte_grams, folded, inside, runs, text_b
 BUCKETS = 1 << 17
 GRAMS = (4, 5, 6)
 SPAN = 48
-WIDTH = 4
-LONGEST_TRAINING_TEXT = 32_768
+WIDTH = 6
+LONGEST_TRAINING_TEXT = 16_384
 
 
 @dataclass
@@ -38,18 +38,16 @@ class ToxicityModel:
     bias: float
 
 
-def _codes(raw: np.ndarray) -> list[np.ndarray]:
+def _codes(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The buckets of the byte sequences from each position on; BUCKETS where one leaves its text."""
     raw = folded(raw)
-    return [byte_grams(raw, n, BUCKETS) for n in GRAMS]
+    return np.stack([np.where(inside(offsets, n) > 0, byte_grams(raw, n, BUCKETS), np.int32(BUCKETS)) for n in GRAMS])
 
 
-def worst_spans(weights: np.ndarray, codes: list[np.ndarray], offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def worst_spans(weights: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For texts at these offsets: the highest mean weight of a span, and where it begins."""
     sums = np.zeros(offsets[-1] + 1)
-    added = np.zeros(offsets[-1], np.float32)
-    for n, found in zip(GRAMS, codes, strict=True):
-        added += weights[found] * inside(offsets, n)
-    np.cumsum(added, dtype=np.float64, out=sums[1:])
+    np.cumsum(sum(weights[found] for found in codes), dtype=np.float64, out=sums[1:])
     starts, ends = offsets[:-1], offsets[1:]
     best, where = np.zeros(len(starts)), starts.copy()
     full = np.flatnonzero(ends - starts > SPAN)
@@ -65,43 +63,44 @@ def worst_spans(weights: np.ndarray, codes: list[np.ndarray], offsets: np.ndarra
     return best, where
 
 
+def _slopes(table: np.ndarray, softmax: np.ndarray, codes: np.ndarray, spans: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
+    """Slopes of the loss in the table and the softmax layer, over one span (start, end) of each text."""
+    length = spans[:, 1] - spans[:, 0]
+    at = np.arange(length.sum()) + np.repeat(spans[:, 1] - np.cumsum(length), length)
+    bag, text = codes[:, at].ravel(), np.tile(np.repeat(np.arange(len(spans)), length), len(GRAMS))
+    size = np.maximum(1, length * len(GRAMS))[:, None]
+    mean = np.stack([np.bincount(text, table[bag, k], len(spans)) for k in range(WIDTH)], 1) / size
+    chance = np.exp(mean @ softmax)
+    error = (chance / chance.sum(1, keepdims=True) - np.eye(2)[toxic]) * share[:, None]
+    back = error @ softmax.T / size
+    return [np.stack([np.bincount(bag, back[text, k], BUCKETS + 1) for k in range(WIDTH)], 1), mean.T @ error]
+
+
 def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 50, seed: int = 0) -> ToxicityModel:
     """Train embeddings and softmax together; the classes weigh the same."""
     random = np.random.default_rng(seed)
-    table = random.normal(0, 0.05, (BUCKETS, WIDTH)).astype(np.float32)
+    table = random.normal(0, 0.05, (BUCKETS + 1, WIDTH)).astype(np.float32)
     softmax = random.normal(0, 0.5, (WIDTH, 2)).astype(np.float32)
-    raw = np.frombuffer(b"".join(texts), np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
-    every = _codes(raw)
-    codes = np.stack(every, 1)
-    for column, n in enumerate(GRAMS):
-        codes[inside(offsets, n) == 0, column] = -1
-    share = len(toxic) / (2 * np.maximum(1, np.bincount(toxic, minlength=2)))[toxic]
-    moment = [np.zeros_like(table), np.zeros_like(softmax)]
-    whole = min(3, rounds // 4)
+    codes = _codes(np.frombuffer(b"".join(texts), np.uint8), offsets)
+    share = 1 / (2 * np.maximum(1, np.bincount(toxic, minlength=2)))[toxic]
+    seen = [np.zeros_like(table), np.zeros_like(softmax)]
     for turn in range(rounds):
-        if turn < whole:
-            starts, ends = offsets[:-1], offsets[1:]
-        else:
-            _, starts = worst_spans((table @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), every, offsets)
-            ends = np.minimum(starts + SPAN, offsets[1:])
-        sizes = (ends - starts) * len(GRAMS)
-        text = np.repeat(np.arange(len(texts)), ends - starts)
-        at = np.arange(len(text)) + np.repeat(starts - np.cumsum(ends - starts) + (ends - starts), ends - starts)
-        bag, text = codes[at].ravel(), np.repeat(text, len(GRAMS))
-        text, bag = text[bag >= 0], bag[bag >= 0]
-        mean = np.stack([np.bincount(text, table[bag, k], len(texts)) for k in range(WIDTH)], 1) / np.maximum(1, sizes)[:, None]
-        logits = mean @ softmax
-        chance = np.exp(logits - logits.max(1, keepdims=True))
-        chance /= chance.sum(1, keepdims=True)
-        error = (chance - np.eye(2)[toxic]) * share[:, None] / len(texts)
-        back = (error @ softmax.T) / np.maximum(1, sizes)[:, None]
-        slopes = [np.stack([np.bincount(bag, back[text, k], BUCKETS) for k in range(WIDTH)], 1), mean.T @ error]
-        for value, slope, seen, rate in zip((table, softmax), slopes, moment, (0.5, 0.05), strict=True):
-            seen += slope * slope
-            value -= (rate * slope / (np.sqrt(seen) + 1e-8)).astype(np.float32)
-    weights = (table @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
-    best, _ = worst_spans(weights, every, offsets)
+        table[BUCKETS] = 0
+        spans = np.stack([offsets[:-1], offsets[1:]], 1)
+        if turn >= min(6, rounds // 4):
+            _, spans[:, 0] = worst_spans(table @ (softmax[:, 1] - softmax[:, 0]), codes, offsets)
+            spans[:, 1] = np.minimum(spans[:, 0] + SPAN, spans[:, 1])
+        slopes = [np.zeros_like(table), np.zeros_like(softmax)]
+        for a, b in runs(offsets):
+            for total, slope in zip(slopes, _slopes(table, softmax, codes, spans[a:b], toxic[a:b], share[a:b]), strict=True):
+                total += slope
+        for value, slope, squares, rate in zip((table, softmax), slopes, seen, (0.5, 0.05), strict=True):
+            squares += slope * slope
+            value -= rate * slope / (np.sqrt(squares) + 1e-8)
+    table[BUCKETS] = 0
+    weights = table @ (softmax[:, 1] - softmax[:, 0])
+    best, _ = worst_spans(weights, codes, offsets)
     return ToxicityModel(weights, *_calibrate(best, toxic))
 
 
@@ -128,14 +127,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> T
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and doc_id is not null")
     sizes = {row["toxic"]: row["n"] for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 9.0 if 1 in sizes else -9.0)
+        return ToxicityModel(np.zeros(BUCKETS + 1, np.float32), 0.0, 9.0 if 1 in sizes else -9.0)
     wanted = F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(2 * per_class / sizes[0])
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < wanted * (1 << 20))
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST_TRAINING_TEXT)
     rows = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda row: (row["doc_id"], row["text"]))
     if len({row["toxic"] for row in rows}) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, -9.0)
+        return ToxicityModel(np.zeros(BUCKETS + 1, np.float32), 0.0, -9.0)
     return fit([row["text"].encode() for row in rows], np.array([row["toxic"] for row in rows]))
 
 
@@ -147,8 +146,8 @@ def toxicity_of(model: ToxicityModel, text: Column) -> Column:
         data, offsets = text_bytes(texts)
         best = np.zeros(len(texts))
         for start, end in runs(offsets):
-            raw = data[offsets[start] : offsets[end]]
-            best[start:end], _ = worst_spans(model.weights, _codes(raw), offsets[start : end + 1] - offsets[start])
+            at = offsets[start : end + 1] - offsets[start]
+            best[start:end], _ = worst_spans(model.weights, _codes(data[offsets[start] : offsets[end]], at), at)
         return pa.array(1 / (1 + np.exp(-np.clip(model.scale * best + model.bias, -50, 50))))
 
     return scored(text)
