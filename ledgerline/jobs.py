@@ -29,8 +29,6 @@ from ledgerline.session import materialize
 from ledgerline.sources.landing import read_landing, read_table
 from ledgerline.sources.sinks import CatalogWarehouse, run_writes, scratch_warehouse
 
-_SURVIVORS: dict = {}
-
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_landing(spark, folder)
@@ -40,25 +38,9 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_landing(_landing(spark, folder))
 
 
-def _fingerprint(folder: str, name: str = "txn_landing") -> tuple:
-    path = os.path.join(folder, f"{name}.parquet")
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (path,)
-
-
 def curated_survivors(spark: SparkSession, folder: str) -> pipelines.CuratedResult:
-    """Validated rows after the three outlier rounds, checkpointed once per session and input."""
-    key = (id(spark), spark.sparkContext.applicationId, _fingerprint(folder))
-    hit = _SURVIVORS.get(key)
-    if hit is None:
-        # The cleaned rows are staged as Parquet inside; survivors are literal filters over them.
-        hit = pipelines.curated_survivors(_landing(spark, folder))
-        _SURVIVORS.clear()
-        _SURVIVORS[key] = hit
-    return hit
+    """Validated rows after the three outlier rounds, computed from the feed as it is now."""
+    return pipelines.curated_survivors(_landing(spark, folder))
 
 
 def history_star(spark: SparkSession, folder: str) -> Star:
