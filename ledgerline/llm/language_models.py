@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_batches import Words, words
@@ -21,6 +21,7 @@ from ledgerline.llm.text_batches import Words, words
 SHAPES = 108
 START = SHAPES
 FIRST_WORD = SHAPES + 1
+SLOTS = 1 << 27
 
 
 def _byte_kinds() -> np.ndarray:
@@ -81,28 +82,50 @@ def _vocabulary(docs: DataFrame, share: float) -> np.ndarray:
     return np.sort(np.array([row["word"] for row in rows], np.int64).view(np.uint64))
 
 
-def fit_models(docs: DataFrame, word_share: float = 1e-4, pair_share: float = 1e-6, weight: float = 50.0) -> BigramModels:
-    """Count both models on documents with text and target (whether the document belongs to the target).
+def _slot() -> Column:
+    """A document id's place among SLOTS, from 1."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) + 1
 
-    All documents count. The vocabulary has the words that make up `word_share` of all, and a pair of
-    tokens has a chance of its own from `pair_share` on, which bounds the models at 1 / word_share
-    words and 1 / pair_share pairs. Rarer pairs fall back on the chance of the second token; `weight`
-    is how many pairs that chance is worth.
+
+def target_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts of the documents named by chosen, a table of distinct doc_id.
+
+    A bitmap of the chosen ids' slots is broadcast: SLOTS bits, 16 MB, at most. It keeps nearly all
+    other texts out of the shuffle of the join, which decides.
     """
-    vocabulary = _vocabulary(docs, word_share)
+    bit = F.bitmap_bit_position(_slot())
+    marks = chosen.groupBy(F.bitmap_bucket_number(_slot()).alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    likely = docs.withColumn("bucket", F.bitmap_bucket_number(_slot())).join(F.broadcast(marks), "bucket").where(marked)
+    return likely.select("doc_id", "text").join(chosen, "doc_id").select("text")
+
+
+def _pairs(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """How often each pair of tokens follows one another, counted by batch: pair and n."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            target = batch.column("target").fill_null(False).to_numpy(zero_copy_only=False)
             for run in words(batch.column("text"), fold=False, size=1 << 22):
-                codes = pair_codes(token_numbers(vocabulary, run), run.bounds)
-                chosen = np.repeat(target[run.first : run.first + len(run.bounds) - 1], np.diff(run.bounds))
-                found, place, counts = np.unique(codes, return_inverse=True, return_counts=True)
-                wanted = np.bincount(place, chosen, len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(wanted), pa.array(counts)], ["pair", "target", "every"])
-
-    counts = docs.select("text", "target").mapInArrow(counted, "pair long, target long, every long")
-    counts = counts.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).persist()
+                found, counts = np.unique(pair_codes(token_numbers(vocabulary, run), run.bounds), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["pair", "n"])
+
+    return docs.select("text").mapInArrow(counted, "pair long, n long")
+
+
+def fit_models(docs: DataFrame, chosen: DataFrame, word_share: float = 1e-4, pair_share: float = 1e-6, weight: float = 50.0) -> BigramModels:
+    """Count the background model on all documents and the target model on those that chosen names.
+
+    Every document counts. The vocabulary has the words that make up `word_share` of all, and a pair
+    of tokens has a chance of its own from `pair_share` on, which bounds the models at 1 / word_share
+    words and 1 / pair_share pairs. Rarer pairs fall back on the chance of the second token; `weight`
+    is how many pairs that chance is worth.
+    """
+    vocabulary = _vocabulary(docs, word_share)
+    none = F.lit(0).cast("long")
+    target = _pairs(target_texts(docs, chosen), vocabulary).select("pair", F.col("n").alias("target"), none.alias("every"))
+    every = _pairs(docs, vocabulary).select("pair", none.alias("target"), F.col("n").alias("every"))
+    counts = target.unionByName(every).groupBy("pair").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).persist()
     size = FIRST_WORD + len(vocabulary)
     sums = [np.zeros((size, 2)), np.zeros((size, 2))]
     for side, token in zip(sums, (F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)), strict=True):
@@ -132,9 +155,8 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     Repeated rows are scored one by one; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    chosen = targets.select("doc_id").distinct().withColumn("target", F.lit(True))
-    has_target = bool(chosen.take(1))
-    models = docs.sparkSession.sparkContext.broadcast(fit_models(docs.join(chosen, "doc_id", "left")) if has_target else None)
+    chosen = targets.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).where("doc_id is not null").distinct()
+    models = docs.sparkSession.sparkContext.broadcast(fit_models(docs, chosen) if chosen.take(1) else None)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = models.value

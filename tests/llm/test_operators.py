@@ -15,7 +15,7 @@ from ledgerline.llm.chats import format_chats
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.contamination import find_contamination
 from ledgerline.llm.fingerprints import fingerprint_of, fit_lexicon, likeness_of
-from ledgerline.llm.language_models import score_documents
+from ledgerline.llm.language_models import score_documents, target_texts
 from ledgerline.llm.languages import fit_languages, language_of
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import first_fit_decreasing, pack_documents
@@ -185,6 +185,13 @@ def test_language_models_prefer_the_target(spark):
     assert {row["score"] for row in score_documents(documents(spark, texts), targets.limit(0)).collect()} == {0.0}
 
 
+def test_target_texts_are_those_of_the_chosen_documents(spark):
+    docs = documents(spark, [(i, f"text {i}") for i in range(2000)] + [(3, "again"), (None, "lost")])
+    chosen = spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id")
+    found = sorted(row["text"] for row in target_texts(docs, chosen).collect())
+    assert found == sorted([f"text {i}" for i in range(0, 2000, 3)] + ["again"])
+
+
 @pytest.mark.parametrize("fold", [5])
 def test_held_out_languages(spark, fold):
     rows = jobs.document_languages(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").where("held_out")
