@@ -12,6 +12,7 @@ tables and point every report at them.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from ledgerline.session import materialize
 from ledgerline.sources.landing import read_landing, read_table
 from ledgerline.sources.sinks import CatalogWarehouse, run_writes, scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_landing(spark, folder)
@@ -313,12 +316,14 @@ def dim_transaction_build(spark, folder):
 
 
 def curated_etl(spark, folder):
-    """The curated job: writes staging and the three star tables, returns the latest row per customer."""
+    """The curated job: writes staging and the three star tables, returns the latest row per customer.
+
+    The number of rows appended to staging is logged."""
     wh = scratch_warehouse(spark, "curated")
     result = curated_survivors(spark, folder)
     latest, star = pipelines.curated_star(result.survivors)
     latest = materialize(latest.select(*CLEAN_COLUMNS))
-    loads.append_to_staging(latest, wh)
+    logger.info("%d rows appended to staging", loads.append_to_staging(latest, wh))
     pipelines.load_star(Star(latest.select(*CUSTOMER_COLUMNS), dim_transaction(latest), dim_time(latest)), wh)
     return wh.read(spark, "staging")
 
@@ -453,10 +458,9 @@ def balance_band_migration(spark, folder):
 
 def customer_dim_upsert(spark, folder):
     """Merged customer table (new rows over the previous table), written in place of the old one."""
-    prev = read_table(spark, folder, "customer_dim_prev")
-    merged = loads.upsert_customers(prev, dim_customer_latest_build(spark, folder))
     wh = scratch_warehouse(spark, "customers")
-    wh.replace("customer", merged)
+    wh.replace("customer", read_table(spark, folder, "customer_dim_prev"))
+    wh.replace("customer", loads.upsert_customers(wh.read(spark, "customer"), dim_customer_latest_build(spark, folder)))
     return wh.read(spark, "customer")
 
 
@@ -497,17 +501,16 @@ def staging_append_new_only(spark, folder):
 
 def staging_dedupe(spark, folder):
     """Staging without whole-row repeats, written in place of the old table."""
-    wh = scratch_warehouse(spark, "staging-dedupe")
-    wh.replace("staging", loads.staging_distinct(_staging(spark, folder)))
+    wh = _working_staging(spark, folder, "staging-dedupe")
+    wh.replace("staging", loads.staging_distinct(wh.read(spark, "staging")))
     return wh.read(spark, "staging")
 
 
 def fact_upsert_latest(spark, folder):
     """Staging after merging the cleaned feed by TransactionID (latest arrival wins)."""
     feed = cleaning.clean_landing(_landing(spark, folder), with_arrival=True)
-    merged = loads.upsert_transactions(_staging(spark, folder), feed)
-    wh = scratch_warehouse(spark, "fact-upsert")
-    wh.replace("staging", merged)
+    wh = _working_staging(spark, folder, "fact-upsert")
+    wh.replace("staging", loads.upsert_transactions(wh.read(spark, "staging"), feed))
     return wh.read(spark, "staging")
 
 

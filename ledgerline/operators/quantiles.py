@@ -23,9 +23,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import broadcast_if_small, materialize, materialize_observed
+from ledgerline.session import materialize, materialize_observed
 
 DEFAULT_ACCURACY = 20_000
+PARTS = 16
 _ALL = "__all__"
 
 
@@ -80,16 +81,22 @@ def exact_quantiles(
             F.ceil(pos).cast("bigint").alias(f"_hi{i}"),
             (pos - F.floor(pos)).alias(f"_f{i}"),
         ]
-    stats, seen = materialize_observed(stats.select(*cols), groups=F.count(F.lit(1)))
-    n_groups = int(seen["groups"] or 0)
+    stats = materialize(stats.select(*cols))
+    # A group's values meet its brackets in PARTS places, so that a hot group is no single task.
+    dealt = vals.withColumn("_part", F.spark_partition_id() % PARTS)
+
+    def beside(st):
+        return dealt.join(st.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [*keys, "_part"])
 
     def rank_counts(st):
-        joined = vals.join(broadcast_if_small(st, n_groups), keys)
-        aggs = []
+        joined = beside(st)
+        aggs, names = [], []
         for i in range(k):
             aggs.append(F.sum(F.when(F.col("_v") < F.col(f"_L{i}"), 1).otherwise(0)).alias(f"_below{i}"))
             aggs.append(F.sum(F.when(F.col("_v") <= F.col(f"_U{i}"), 1).otherwise(0)).alias(f"_le{i}"))
-        return st.join(joined.groupBy(*keys).agg(*aggs), keys)
+            names += [f"_below{i}", f"_le{i}"]
+        parts = joined.groupBy(*keys, "_part").agg(*aggs)
+        return st.join(parts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names]), keys)
 
     def holds(i):
         return (F.col(f"_below{i}") <= F.col(f"_lo{i}")) & (F.col(f"_hi{i}") < F.col(f"_le{i}"))
@@ -120,7 +127,6 @@ def exact_quantiles(
         checked = materialize(rank_counts(widened))
 
     # Values inside each bracket, one row per (group, bracket, distinct value).
-    side = broadcast_if_small(checked, n_groups)
     inside_of = F.array(
         *[
             F.when((F.col("_v") >= F.col(f"_L{i}")) & (F.col("_v") <= F.col(f"_U{i}")), F.lit(i))
@@ -128,7 +134,7 @@ def exact_quantiles(
         ]
     )
     inside = (
-        vals.join(side.select(*keys, *[c for i in range(k) for c in (f"_L{i}", f"_U{i}")]), keys)
+        beside(checked.select(*keys, *[c for i in range(k) for c in (f"_L{i}", f"_U{i}")]))
         .select(*keys, "_v", F.explode(inside_of).alias("_i"))
         .where(F.col("_i").isNotNull())
         .groupBy(*keys, "_i", "_v")
@@ -151,7 +157,7 @@ def exact_quantiles(
     ).select(*keys, "_t.*")
     w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        inside.join(broadcast_if_small(need, n_groups * k), [*keys, "_i"])
+        inside.join(need, [*keys, "_i"])
         .withColumn("_cum", F.sum("_c").over(w))
         .withColumn("_before", F.col("_cum") - F.col("_c"))
     )

@@ -55,8 +55,7 @@ def kmeans_segments(c360: DataFrame, k: int = 4, restarts: int = 4, seed: int =
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
     centres = best[1]
-    assign = None
-    for _ in range(30):
+    while True:
         dists = [_sq_dist(c) for c in centres]
         nearest = F.lit(0)
         best_d = dists[0]
@@ -67,7 +66,8 @@ def kmeans_segments(c360: DataFrame, k: int = 4, restarts: int = 4, seed: int =
         means = assign.groupBy("segment").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
         new = [list(c) for c in centres]
         for row in means:
-            new[row["segment"]] = [float(row[c]) for c in FEATURES]
+            # Rounded, so that the order of addition cannot keep a centre moving.
+            new[row["segment"]] = [round(float(row[c]), 10) for c in FEATURES]
         if new == centres:
             break
         centres = new

@@ -7,6 +7,7 @@ versions), so they run distributed and can be rerun without doubling rows.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ledgerline.operators.dedupe import first_per_key
 from ledgerline.plans.cleaning import clean_landing
 from ledgerline.schemas import CLEAN_COLUMNS, CUSTOMER_COLUMNS
+from ledgerline.session import materialize
 
 LOAD_LOG_SCHEMA = StructType(
     [
@@ -169,12 +171,9 @@ FACT_LOAD_COLUMNS = ["TransactionID", "TransactionDate", "TransactionTime", "Tra
 
 def pending_fact_rows(landing: DataFrame, load_log: DataFrame) -> DataFrame:
     """Cleaned rows of the pending files, ready to append to the fact (repeats removed feed-wide)."""
-    from ledgerline.session import broadcast_if_small, materialize
-
-    # One row per landing file: staged, then broadcast only if the file count is small.
     pending = materialize(pending_files(landing, load_log).select("source_file"))
     clean = clean_landing(landing, with_arrival=True)
-    return clean.join(broadcast_if_small(pending), "source_file", "left_semi").select(
+    return clean.join(pending, "source_file", "left_semi").select(
         "TransactionID",
         "TransactionDate",
         "TransactionTime",
@@ -197,8 +196,8 @@ def run_incremental_load(
     The fact is partitioned by source file and written with dynamic partition overwrite, so a
     rerun after a stop rewrites a file's rows instead of doubling them. A run is first recorded as
     RUNNING, and marked SUCCEEDED (with its end time) only after the fact write has committed.
-    Files whose last run succeeded are skipped. ``load_log`` is the run history so far; new runs
-    are appended to ``log_name`` in the warehouse.
+    Files whose last run succeeded are skipped. ``load_log`` is the run history so far; the log
+    ``log_name`` in the warehouse gains one row per run.
     """
     rows = pending_fact_rows(landing, load_log)
     pending = pending_files(landing, load_log).select("source_file", "attempts")
@@ -213,14 +212,13 @@ def run_incremental_load(
         F.lit(None).cast("timestamp").alias("finished_at"),
         F.lit(None).cast("string").alias("error_message"),
     )
-    from ledgerline.session import materialize
-
-    runs = materialize(runs)
-    warehouse.append(log_name, runs)
-    appended = warehouse.write_partitions(fact_name, rows, ["source_file"])
+    # The runs of one load are one partition of the log, which the finished runs replace.
+    runs = materialize(runs.withColumn("load", F.lit(uuid.uuid4().hex)))
+    warehouse.write_partitions(log_name, runs, ["load"])
+    appended = warehouse.write_partitions(fact_name, rows.hint("rebalance", "source_file"), ["source_file"])
     finished = _dt.datetime.now(_dt.timezone.utc)
     done = runs.withColumn("status", F.lit("SUCCEEDED")).withColumn("finished_at", F.lit(finished).cast("timestamp"))
-    warehouse.append(log_name, done)
+    warehouse.write_partitions(log_name, done, ["load"])
     return {"rows_appended": appended, "files": runs.count()}
 
 

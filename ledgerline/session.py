@@ -1,4 +1,4 @@
-"""Helpers that depend on the session: where to cut lineage and how big a side may be broadcast."""
+"""Where a session cuts lineage."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A side joined by broadcast must have at most this many rows; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_dir(spark) -> str | None:
@@ -56,13 +52,3 @@ def materialize_observed(df: DataFrame, **metrics):
     observed = df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()])
     staged = materialize(observed)
     return staged, dict(obs.get)
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is known to be within ``limit``.
-
-    ``rows`` is a count the caller already has; otherwise one is taken (cheap on a materialized
-    frame). Larger sides are left to the planner, which shuffles them.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df

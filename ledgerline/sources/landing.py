@@ -90,6 +90,11 @@ def read_csv_inferred(spark: SparkSession, paths, recursive: bool = True) -> Dat
 
     text = read_raw_csv(spark, paths, recursive=recursive, null_tokens=True, with_source=False)
     types = {r["column_name"]: r["inferred_type"] for r in infer_types(text, text.columns).collect()}
+    whole = [c for c in text.columns if types[c] == "bigint"]
+    if whole:
+        # Integers beyond 64 bits stay text, which holds every digit.
+        long = text.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("bigint").isNull()).alias(c) for c in whole]).first()
+        types |= {c: "string" for c in whole if long[c]}
     return text.select(*[F.col(c).cast(types[c]).alias(c) for c in text.columns])
 
 

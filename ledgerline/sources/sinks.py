@@ -35,7 +35,27 @@ class FolderWarehouse:
         return f"{self.root}/{name}"
 
     def replace(self, name: str, df: DataFrame) -> int:
-        return write_counted(df, lambda d: d.write.mode("overwrite").format(self.fmt).save(self.path(name)))
+        """Put ``df`` in place of the table, which ``df`` may itself be derived from.
+
+        The new rows are written beside the table, then the two change places, so a write that
+        fails leaves the table as it was. The old version stays in ``_replaced`` under the root.
+        """
+        spark = df.sparkSession
+        fresh = f"_fresh/{name}-{uuid.uuid4().hex}"
+        rows = write_counted(df, lambda d: d.write.format(self.fmt).save(self.path(fresh)))
+        if self.exists(spark, name):
+            self._move(spark, name, f"_replaced/{name}-{uuid.uuid4().hex}")
+        self._move(spark, fresh, name)
+        spark.catalog.refreshByPath(self.path(name))
+        return rows
+
+    def _move(self, spark: SparkSession, name: str, target: str) -> None:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        source, goal = hadoop.Path(self.path(name)), hadoop.Path(self.path(target))
+        fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(goal.getParent())
+        if not fs.rename(source, goal):
+            raise OSError(f"could not move {source} to {goal}")
 
     def append(self, name: str, df: DataFrame, batch_size: int | None = None) -> int:
         return write_counted(df, lambda d: d.write.mode("append").format(self.fmt).save(self.path(name)))

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import loads
@@ -99,3 +100,27 @@ def test_incremental_load_is_restart_safe(spark, scratch):
     # With the recorded runs as history nothing is pending.
     history = log.unionByName(wh.read(spark, "load_log").select(*log.columns))
     assert loads.pending_files(landing, history).count() == 0
+
+
+def test_a_load_with_its_own_log_appends_nothing(spark, scratch):
+    from helpers import landing_rows
+    from ledgerline.plans.loads import LOAD_LOG_SCHEMA, run_incremental_load
+
+    landing = landing_rows(spark, [{"TransactionID": f"T{i}", "source_file": f"f{i}.csv"} for i in range(4)])
+    wh = FolderWarehouse(scratch)
+    assert run_incremental_load(spark, landing, spark.createDataFrame([], LOAD_LOG_SCHEMA), wh) == {"rows_appended": 4, "files": 4}
+    log = wh.read(spark, "load_log")
+    assert sorted((r["source_file"], r["attempt"], r["status"]) for r in log.collect()) == [(f"f{i}.csv", 1, "SUCCEEDED") for i in range(4)]
+    assert run_incremental_load(spark, landing, log.drop("load"), wh) == {"rows_appended": 0, "files": 0}
+    assert wh.read(spark, "transaction_by_file").count() == 4
+
+
+def test_replace_a_table_by_rows_of_its_own(spark, scratch):
+    wh = FolderWarehouse(scratch)
+    wh.replace("numbers", spark.range(10))
+    assert wh.replace("numbers", wh.read(spark, "numbers").where("id > 6")) == 3
+    assert sorted(r["id"] for r in wh.read(spark, "numbers").collect()) == [7, 8, 9]
+    broken = wh.read(spark, "numbers").select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        wh.replace("numbers", broken)
+    assert wh.read(spark, "numbers").count() == 3

@@ -34,6 +34,13 @@ def test_csv_null_tokens_and_quotes(spark, scratch):
     assert dict(typed.dtypes)["CustomerDOB"] == "string"
 
 
+def test_csv_inference_keeps_integers_beyond_64_bits(spark, scratch):
+    write_csv(scratch, "a.csv", [f"{'9' * 25},C1,10/1/94,M,ZARVIK,1,2/8/16,143207,10.00", "7,C2,10/1/94,F,ZARVIK,2,2/8/16,143207,1"])
+    typed = read_csv_inferred(spark, [scratch])
+    assert sorted(r["TransactionID"] for r in typed.collect()) == ["7", "9" * 25]
+    assert dict(typed.dtypes)["CustAccountBalance"] == "bigint"
+
+
 def test_lake_job_round_trip(spark, scratch):
     write_csv(os.path.join(scratch, "in", "a"), "1.csv", ["T1,C1,10/1/94,M,ZARVIK,5.00,2/8/16,143207,10.00"])
     write_csv(os.path.join(scratch, "in", "b", "c"), "2.csv", ["T2,C2,4/4/57,F,ZARMOOR,6.00,2/8/16,101010,11.00",
