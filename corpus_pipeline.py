@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import jobs
-from ledgerline.llm.components import shared_folder
+from ledgerline.llm.components import saved, shared_folder
 from ledgerline.llm.contamination import find_contamination
 from ledgerline.llm.languages import UNDETERMINED, fit_languages, language_of
 from ledgerline.llm.near_duplicates import near_duplicates
@@ -34,9 +34,12 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near-duplicates, and one of repeated rows."""
+    copies = saved(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    kept = docs.join(copies, "doc_id", "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
