@@ -63,6 +63,16 @@ def worst_spans(weights: np.ndarray, codes: np.ndarray, offsets: np.ndarray) ->
     return best, where
 
 
+def _worst_by_run(weights: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """worst_spans over many texts, a run of them at a time, so that the sums of one run are held alone."""
+    best, where = np.zeros(len(offsets) - 1), offsets[:-1].copy()
+    for a, b in runs(offsets):
+        first = offsets[a]
+        best[a:b], found = worst_spans(weights, codes[:, first : offsets[b]], offsets[a : b + 1] - first)
+        where[a:b] = found + first
+    return best, where
+
+
 def _slopes(table: np.ndarray, softmax: np.ndarray, codes: np.ndarray, spans: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
     """Slopes of the loss in the table and the softmax layer, over one span (start, end) of each text."""
     length = spans[:, 1] - spans[:, 0]
@@ -89,7 +99,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 50, seed: int = 0)
         table[BUCKETS] = 0
         spans = np.stack([offsets[:-1], offsets[1:]], 1)
         if turn >= min(6, rounds // 4):
-            _, spans[:, 0] = worst_spans(table @ (softmax[:, 1] - softmax[:, 0]), codes, offsets)
+            _, spans[:, 0] = _worst_by_run(table @ (softmax[:, 1] - softmax[:, 0]), codes, offsets)
             spans[:, 1] = np.minimum(spans[:, 0] + SPAN, spans[:, 1])
         slopes = [np.zeros_like(table), np.zeros_like(softmax)]
         for a, b in runs(offsets):
@@ -100,7 +110,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 50, seed: int = 0)
             value -= rate * slope / (np.sqrt(squares) + 1e-8)
     table[BUCKETS] = 0
     weights = table @ (softmax[:, 1] - softmax[:, 0])
-    best, _ = worst_spans(weights, codes, offsets)
+    best, _ = _worst_by_run(weights, codes, offsets)
     return ToxicityModel(weights, *_calibrate(best, toxic))
 
 
