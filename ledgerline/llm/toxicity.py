@@ -26,6 +26,8 @@ GRAMS = (4, 5, 6)
 SPAN = 48
 WIDTH = 6
 LONGEST_TRAINING_TEXT = 16_384
+#: Holds back the embeddings of byte sequences that few texts have; without it they learn single texts by heart.
+DAMPING = 1e-3
 
 
 @dataclass
@@ -105,9 +107,9 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 50, seed: int = 0)
         for a, b in runs(offsets):
             for total, slope in zip(slopes, _slopes(table, softmax, codes, spans[a:b], toxic[a:b], share[a:b]), strict=True):
                 total += slope
-        for value, slope, squares, rate in zip((table, softmax), slopes, seen, (0.5, 0.05), strict=True):
+        for value, slope, squares, rate, damping in zip((table, softmax), slopes, seen, (2, 0.05), (DAMPING, 1e-8), strict=True):
             squares += slope * slope
-            value -= rate * slope / (np.sqrt(squares) + 1e-8)
+            value -= rate * slope / (np.sqrt(squares) + damping)
     table[BUCKETS] = 0
     weights = table @ (softmax[:, 1] - softmax[:, 0])
     best, _ = _worst_by_run(weights, codes, offsets)
