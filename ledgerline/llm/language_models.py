@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.components import saved
 from ledgerline.llm.text_batches import Words, words
 
 SHAPES = 108
@@ -36,15 +37,17 @@ _KINDS = _byte_kinds()
 
 @dataclass
 class BigramModels:
-    """words: sorted hashes of the vocabulary. pairs: sorted codes of the pairs with a chance of their
-    own. The gains are the background model's loss less the target model's: of those pairs, and of
-    single tokens, to which backoff adds what the token before them makes of it."""
+    """words: sorted hashes of the vocabulary. pairs: sorted codes of the commonest pairs with a chance
+    of their own. The gains are the background model's loss less the target model's: of those pairs,
+    and of single tokens, to which backoff adds what the token before them makes of it. rarer: a
+    table of the other pairs with a chance of their own, and what each adds to that sum (extra)."""
 
     words: np.ndarray
     pairs: np.ndarray
     pair_gain: np.ndarray
     single_gain: np.ndarray
     backoff: np.ndarray
+    rarer: DataFrame
 
 
 def token_numbers(vocabulary: np.ndarray, run: Words) -> np.ndarray:
@@ -66,8 +69,13 @@ def pair_codes(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return before << 32 | numbers
 
 
-def _vocabulary(docs: DataFrame, share: float) -> np.ndarray:
-    """Words that make up `share` of all words or more: at most 1 / share of them."""
+def _enough(limit: int, share: float, total: int) -> float:
+    """Occurrences that count as enough: `limit`, or `share` of all if that is less, but two at least."""
+    return max(2, min(limit, share * total))
+
+
+def _vocabulary(docs: DataFrame, limit: int) -> tuple[np.ndarray, int]:
+    """Words that occur `limit` times, in a small corpus a ten-thousandth of all; and how many words there are."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,9 +85,9 @@ def _vocabulary(docs: DataFrame, share: float) -> np.ndarray:
 
     counts = docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") >= max(2, share * total)).collect()
+    found = counts.where(F.col("n") >= _enough(limit, 1e-4, total)).select("word").toArrow()["word"].to_numpy()
     counts.unpersist()
-    return np.sort(np.array([row["word"] for row in rows], np.int64).view(np.uint64))
+    return np.sort(found.view(np.uint64)), total
 
 
 def _slot() -> Column:
@@ -113,68 +121,105 @@ def _pairs(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "pair long, n long")
 
 
-def fit_models(docs: DataFrame, chosen: DataFrame, word_share: float = 1e-4, pair_share: float = 1e-6, weight: float = 50.0) -> BigramModels:
+def fit_models(
+    docs: DataFrame, chosen: DataFrame, word_limit: int = 100, pair_limit: int = 5, held_share: float = 2.5e-7, weight: float = 50.0
+) -> BigramModels:
     """Count the background model on all documents and the target model on those that chosen names.
 
-    Every document counts. The vocabulary has the words that make up `word_share` of all, and a pair
-    of tokens has a chance of its own from `pair_share` on, which bounds the models at 1 / word_share
-    words and 1 / pair_share pairs. Rarer pairs fall back on the chance of the second token; `weight`
-    is how many pairs that chance is worth.
+    Every document counts. A word is in the vocabulary if it occurs `word_limit` times, and a pair of
+    tokens has a chance of its own from `pair_limit` times on, so both grow with the corpus; a small
+    corpus needs fewer. Rarer pairs fall back on the chance of the second token; `weight` is how many
+    pairs that chance is worth. Pairs that make up `held_share` of all, at most 1 / held_share of them,
+    are held in memory, the others in a table.
     """
-    vocabulary = _vocabulary(docs, word_share)
+    vocabulary, total_words = _vocabulary(docs, word_limit)
     none = F.lit(0).cast("long")
     target = _pairs(target_texts(docs, chosen), vocabulary).select("pair", F.col("n").alias("target"), none.alias("every"))
     every = _pairs(docs, vocabulary).select("pair", none.alias("target"), F.col("n").alias("every"))
     counts = target.unionByName(every).groupBy("pair").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).persist()
     size = FIRST_WORD + len(vocabulary)
-    sums = [np.zeros((size, 2)), np.zeros((size, 2))]
-    for side, token in zip(sums, (F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)), strict=True):
-        for row in counts.groupBy(token.alias("token")).agg(F.sum("target"), F.sum("every")).collect():
-            side[row[0]] = row[1], row[2]
-    first, second = sums
-    total = second.sum(0)
-    rows = counts.where(F.col("every") >= max(2, pair_share * total[1])).toArrow()
+    own = F.col("every") >= _enough(pair_limit, 1e-6, total_words)
+    values = [F.col("target"), F.col("every"), F.when(own, F.col("target")).otherwise(0), F.when(own, F.col("every")).otherwise(0)]
+
+    def sums(token: Column, columns: list[Column]) -> np.ndarray:
+        rows = counts.groupBy(token.alias("token")).agg(*(F.sum(column).alias(f"n{i}") for i, column in enumerate(columns))).toArrow()
+        found = np.zeros((size, len(columns)))
+        found[rows["token"].to_numpy()] = np.stack([rows[f"n{i}"].to_numpy() for i in range(len(columns))], 1)
+        return found
+
+    first, kept = np.split(sums(F.shiftright("pair", 32), values), 2, axis=1)
+    second = sums(F.col("pair").bitwiseAND(0xFFFFFFFF), values[:2])
+    single = (second + 1) / (second.sum(0) + size)
+    backoff = (first - kept + weight) / (first + weight)
+    single_gain, backoff_gain = (np.log(x[:, 0]) - np.log(x[:, 1]) for x in (single, backoff))
+    tables = docs.sparkSession.sparkContext.broadcast((first + weight, backoff, single))
+
+    def pair_gain(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs' codes and gains."""
+        seen, left, alone = tables.value
+        code, times = rows["pair"].to_numpy(), np.stack([rows["target"].to_numpy(), rows["every"].to_numpy()], 1)
+        chance = times / seen[code >> 32] + left[code >> 32] * alone[code & 0xFFFFFFFF]
+        return code, np.log(chance[:, 0]) - np.log(chance[:, 1])
+
+    def extra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, left, alone = tables.value
+        for batch in batches:
+            code, gain = pair_gain(batch)
+            chance = left[code >> 32] * alone[code & 0xFFFFFFFF]
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(gain - np.log(chance[:, 0]) + np.log(chance[:, 1]))], ["pair", "extra"])
+
+    held = F.col("every") >= held_share * total_words
+    rarer = saved(counts.where(own & ~held).mapInArrow(extra, "pair long, extra double"))
+    code, gain = pair_gain(counts.where(own & held).toArrow())
     counts.unpersist()
-    single = (second + 1) / (total + size)
-    code = rows["pair"].to_numpy()
     order = np.argsort(code)
-    code, own = code[order], np.stack([rows["target"].to_numpy(), rows["every"].to_numpy()], 1)[order]
-    kept = np.stack([np.bincount(code >> 32, own[:, model], size) for model in (0, 1)], 1)
-    backoff = (first - kept + weight) / (first + weight)
-    chance = own / (first + weight)[code >> 32] + backoff[code >> 32] * single[code & 0xFFFFFFFF]
-    return BigramModels(vocabulary, code, *(np.log(x[:, 0]) - np.log(x[:, 1]) for x in (chance, single, backoff)))
+    return BigramModels(vocabulary, code[order], gain[order], single_gain, backoff_gain, rarer)
 
 
-def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, targets: DataFrame, held_share: float = 2.5e-7) -> DataFrame:
     """Score documents (doc_id, text) against the target documents named by a table of doc_id.
 
     One row per document: doc_id, n_tokens and score, the mean over its words of the background
     model's loss less the target model's, in nats. Above 0 a document is more like the target.
+    Pairs of words that make up less than `held_share` of all are looked up by a join.
 
     A null text, or one without words, scores 0, and so does every document if there is no target.
     Repeated rows are scored one by one; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    chosen = targets.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).where("doc_id is not null").distinct()
-    models = docs.sparkSession.sparkContext.broadcast(fit_models(docs, chosen) if chosen.take(1) else None)
+    id_type = docs.schema["doc_id"].dataType
+    chosen = targets.select(F.col("doc_id").cast(id_type)).where("doc_id is not null").distinct()
+    if not chosen.take(1):
+        n_tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), lambda word: word != "")).cast("long")
+        return docs.select("doc_id", n_tokens.alias("n_tokens"), F.lit(0.0).alias("score"))
+    model = fit_models(docs, chosen, held_share=held_share)
+    parts = [model.words, model.pairs, model.pair_gain, model.single_gain, model.backoff]
+    held = docs.sparkSession.sparkContext.broadcast(parts)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = models.value
+        """A row for each document, with a negative pair, and one for each of its pairs that is not held."""
+        vocabulary, pairs, pair_gain, single_gain, backoff = held.value
         for batch in batches:
-            sizes, scores = [], []
+            rows = batch.column("row").to_numpy()
             for run in words(batch.column("text"), fold=False):
                 length = np.diff(run.bounds)
-                sizes.append(length)
-                if model is None or not len(run.hashes):
-                    scores.append(np.zeros(len(length)))
-                    continue
-                codes = pair_codes(token_numbers(model.words, run), run.bounds)
-                gain = model.single_gain[codes & 0xFFFFFFFF] + model.backoff[codes >> 32]
-                at = np.minimum(np.searchsorted(model.pairs, codes), len(model.pairs) - 1)
-                gain = np.where(model.pairs[at] == codes, model.pair_gain[at], gain)
-                sums = np.concatenate([[0.0], np.cumsum(gain)])[run.bounds]
-                scores.append(np.diff(sums) / np.maximum(1, length))
-            arrays = [pa.array(np.concatenate([np.zeros(0, kind), *found])) for kind, found in ((np.int64, sizes), (float, scores))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "n_tokens", "score"])
-
-    return docs.mapInArrow(scored, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, score double")
+                row, ids = rows[run.first : run.first + len(length)], batch.column("doc_id").slice(run.first, len(length))
+                codes = pair_codes(token_numbers(vocabulary, run), run.bounds)
+                gain, other = single_gain[codes & 0xFFFFFFFF] + backoff[codes >> 32], np.ones(len(codes), bool)
+                if len(pairs):
+                    at = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
+                    other = pairs[at] != codes
+                    gain = np.where(other, gain, pair_gain[at])
+                sums = np.diff(np.concatenate([[0.0], np.cumsum(gain)])[run.bounds])
+                yield told(-1 - row, row, ids, length, sums)
+                asked = np.repeat(row, length)[other]
+                yield told(codes[other], asked, pa.nulls(len(asked), ids.type), np.zeros(len(asked), np.int64), np.zeros(len(asked)))
+
+    def told(pair: np.ndarray, row: np.ndarray, ids: pa.Array, length: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(row), ids, pa.array(length), pa.array(gain)], ["pair", "row", "doc_id", "n_tokens", "gain"])
+
+    kinds = f"pair long, row long, doc_id {id_type.simpleString()}, n_tokens long, gain double"
+    found = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(scored, kinds)
+    found = found.join(model.rarer, "pair", "left").withColumn("gain", F.col("gain") + F.coalesce("extra", F.lit(0.0)))
+    found = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("gain").alias("gain"))
+    return found.select("doc_id", "n_tokens", (F.col("gain") / F.greatest("n_tokens", F.lit(1))).alias("score"))

@@ -185,6 +185,23 @@ def test_language_models_prefer_the_target(spark):
     assert {row["score"] for row in score_documents(documents(spark, texts), targets.limit(0)).collect()} == {0.0}
 
 
+def test_language_models_know_words_that_are_rare_in_a_large_corpus(spark):
+    filler = spark.range(100, 500).selectExpr("id as doc_id", "repeat('one two three four five ', 1000) as text")
+    told = spark.range(1000, 1300).selectExpr("id as doc_id", "if(id % 2 = 0, 'one amber two', 'one cedar two') as text")
+    targets = spark.range(1000, 1200, 2).withColumnRenamed("id", "doc_id")
+    found = {row["doc_id"]: row["score"] for row in score_documents(filler.union(told), targets).where("doc_id >= 1000").collect()}
+    assert found[1298] > found[1299] + 0.5
+
+
+def test_language_models_look_up_pairs_alike_in_memory_and_in_the_table(spark):
+    texts = [*ODD, *((i, " ".join(np.random.default_rng(i).choice(["red", "green", "blue", "one", "two"][i % 2 :], 50))) for i in range(10, 60))]
+    targets = spark.range(10, 60, 2).withColumnRenamed("id", "doc_id")
+    held, joined = (sorted(map(tuple, score_documents(documents(spark, texts), targets, share).collect())) for share in (0.0, 2.0))
+    assert len(held) == len(texts)
+    assert [row[:2] for row in held] == [row[:2] for row in joined]
+    assert np.allclose([row[2] for row in held], [row[2] for row in joined])
+
+
 def test_target_texts_are_those_of_the_chosen_documents(spark):
     docs = documents(spark, [(i, f"text {i}") for i in range(2000)] + [(3, "again"), (None, "lost")])
     chosen = spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id")
