@@ -177,6 +177,25 @@ def test_pages(spark):
     assert (found[10]["text"], found[11]["n_chars"], found[12]["text"]) == ("", 0, "a\n\nb &am")
 
 
+def page_texts(spark, page, n=5):
+    """The texts of n pages of one host, made from a pattern with a title and a text."""
+    rows = [(i, f"http://h/{i}", page.format(f"Title {i}", prose(i))) for i in range(n)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [row["text"] for row in found.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("n", [1, 5])
+@pytest.mark.parametrize("outer", ["form action='/x.aspx'", "div class='page has-sidebar'", "div class='no-sidebar'"])
+def test_pages_wrapped_in_a_part_named_like_an_aside(spark, outer, n):
+    page = f"<body><{outer}><nav>Home</nav><article><h1>{{0}}</h1><p>{{1}}</p></article><div class=sidebar>More</div></{outer.split()[0]}></body>"
+    assert page_texts(spark, page, n) == [f"Title {i}\n\n{prose(i)}" for i in range(n)]
+
+
+def test_long_comments_are_no_article(spark):
+    page = "<body><article><h1>{0}</h1><p>{1}</p></article><div id=comments><p>{1} {1} {0}</p></div></body>"
+    assert page_texts(spark, page) == [f"Title {i}\n\n{prose(i)}" for i in range(5)]
+
+
 def test_language_models_prefer_the_target(spark):
     texts = [(i, ("red green blue " if i % 2 else "one two three ") * 30) for i in range(40)]
     targets = spark.createDataFrame([(i,) for i, _ in texts if i % 2], "doc_id long")
