@@ -191,6 +191,19 @@ def test_pages_wrapped_in_a_part_named_like_an_aside(spark, outer, n):
     assert page_texts(spark, page, n) == [f"Title {i}\n\n{prose(i)}" for i in range(n)]
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article><h1>{0}</h1><div class=share>Share</div><div class=body><p>{1}</p></div><p>End of {0}</p></article>",
+        "<main><h1>{0}</h1><section><p>{1}</p></section><p>End of {0}</p></main>",
+        "<div class=post><h1>{0}</h1><table><tr><td>{1}</td></tr></table><p>End of {0}</p></div>",
+    ],
+)
+def test_pages_keep_what_surrounds_the_body_of_an_article(spark, article):
+    page = f"<body><nav>Home</nav>{article}<footer>Imprint</footer></body>"
+    assert page_texts(spark, page) == [f"Title {i}\n\n{prose(i)}\n\nEnd of Title {i}" for i in range(5)]
+
+
 def test_long_comments_are_no_article(spark):
     page = "<body><article><h1>{0}</h1><p>{1}</p></article><div id=comments><p>{1} {1} {0}</p></div></body>"
     assert page_texts(spark, page) == [f"Title {i}\n\n{prose(i)}" for i in range(5)]
