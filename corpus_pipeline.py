@@ -22,8 +22,13 @@ from ledgerline.llm.toxicity import fit_toxicity, toxicity_of
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that the model can tell: those without text or letters."""
+    """Drop documents in no language that the model can tell: those without text or letters.
+
+    Where no document names its language there is nothing to learn from, and letters alone decide.
+    """
     model = fit_languages(docs)
+    if not model.members:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(model, F.col("text"))["lang_pred"] != UNDETERMINED)
 
 

@@ -50,5 +50,11 @@ def test_repeated_rows_leave_one(spark, tables):
     assert sorted(str(row["doc_id"]) for row in kept.collect()) == ["1", "2", "None"]
 
 
+def test_documents_stay_where_no_language_is_named(spark, tables):
+    folder = tables([(1, prose(1, "en"), None), (2, "Ünd", None), (3, "123 !", None), (4, None, None)], [], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert {row["doc_id"] for row in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()} == {1, 2}
+
+
 def test_empty_tables(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [], [])).count() == 0
