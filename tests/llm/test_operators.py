@@ -144,6 +144,16 @@ def test_fingerprints(spark):
     assert same == 1 and same > near > far and unknown is None
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    long = [f"w{i}" for i in range(100_000)]
+    edited = [f"x{i}" if i % 20 == 0 else word for i, word in enumerate(long)]
+    docs = documents(spark, [(1, " ".join(long)), (2, " ".join(edited)), (3, " ".join(f"y{word}" for word in long))])
+    prints = [row[0] for row in docs.orderBy("doc_id").select(fingerprint_of(np.zeros(0, np.uint64), F.col("text"))).collect()]
+    pairs = spark.createDataFrame([(prints[0], prints[1]), (prints[0], prints[2])], "a string, b string")
+    near, far = (row[0] for row in pairs.coalesce(1).select(likeness_of(F.col("a"), F.col("b"))).collect())
+    assert near > 0.5 > 0.1 > far
+
+
 def test_chats_keep_maximal_conversations(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", "b"), (2, 1, "assistant", "b"), (3, 0, "user", "a"), (3, 1, "assistant", "b")]
