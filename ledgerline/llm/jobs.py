@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chats import format_chats
+from ledgerline.llm.collocations import mine_phrases
 from ledgerline.llm.contamination import find_contamination
 from ledgerline.llm.fingerprints import fingerprint_of, fit_lexicon, likeness_of
+from ledgerline.llm.infilling import infill_documents, restored
 from ledgerline.llm.language_models import score_documents
 from ledgerline.llm.languages import fit_languages, language_of
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.pages import extract_pages
+from ledgerline.llm.simhash import simhash_groups
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_of
 
 TOXIC_FROM = 0.3
@@ -100,3 +103,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by its likeness to those labelled as good."""
     return score_documents(table(spark, folder, "documents"), table(spark, folder, "labels").where("quality = 1"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that stick together most in each language."""
+    return mine_phrases(table(spark, folder, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of similar ones."""
+    return simhash_groups(table(spark, folder, "documents"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by digests of the example and of the text restored from it."""
+    made = infill_documents(table(spark, folder, "documents"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored(F.col("output"), F.col("form")), 256)}
+    return made.withColumns(digests).drop("text", "output")
