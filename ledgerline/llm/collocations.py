@@ -5,17 +5,20 @@ text; a ROLLUP over their words then sums up the counts of all shorter phrases,
 the language's total.
 
 Most windows of a corpus occur once and can't matter, as no part of a frequent phrase is rarer than the
-phrase. So windows are first cut short, by padding, at pairs of words that are too rare. Pairs are
-counted by hash and the frequent ones marked in a bitmap of fixed size. Pairs that share a mark are cut
-less often than they could be; no count of a frequent phrase changes.
+phrase. So windows are first cut short, by padding, to phrases that are frequent enough. These are found
+size by size: phrases whose two parts were frequent are counted by hash, and the frequent ones marked in
+a bitmap of fixed size. Phrases that share a mark are cut less often than they could be; no count of a
+frequent phrase changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,63 +27,96 @@ from ledgerline.llm.text_batches import Words, folded, mix, words
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
-#: The bitmap of frequent pairs has 2 ** MARK_BITS bits, 8 MB.
+#: The bitmap of frequent phrases of a size has 2 ** MARK_BITS bits, 8 MB.
 MARK_BITS = 26
-#: Pairs that a task counts before it passes them on.
-HELD_PAIRS = 4_000_000
+#: Phrases that a task counts before it passes them on.
+HELD = 4_000_000
 RUN_BYTES = 1 << 21
 #: Parts that each language's phrases are ranked in first.
 RANK_PARTS = 32
 
 
-def _pairs(run: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each word is followed by another in its piece of text, and a hash of the two and the language."""
-    n = len(run.hashes)
-    text = np.repeat(np.arange(len(run.bounds) - 1), np.diff(run.bounds))
-    stop = np.zeros(256, bool)
-    stop[list(STOPS)] = True
-    stops = np.append(0, np.cumsum(stop[run.raw]))
-    follows = np.zeros(n, bool)
-    follows[:-1] = (text[1:] == text[:-1]) & (stops[run.starts[1:]] == stops[run.ends[:-1]])
-    pair = mix(languages[run.first + text] + run.hashes) * np.uint64(3)
-    pair[:-1] += run.hashes[1:]
-    return follows, mix(pair)
+@dataclass
+class Phrases:
+    """The phrases that begin at each word of a run.
 
+    size: words of the longest one that is marked as frequent. key: a hash of it and its language.
+    text: the batch's text that the word is in. larger: hashes of the phrases that are longer by a
+    word than the sizes marked, where both of their parts are frequent.
+    """
 
-def _runs(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    languages = batch.column("code").to_numpy().view(np.uint64)
-    for run in words(batch.column("text"), STOPS + BLANKS, size=RUN_BYTES):
-        if len(run.hashes):
-            yield run, *_pairs(run, languages)
+    run: Words
+    text: np.ndarray
+    size: np.ndarray
+    key: np.ndarray
+    larger: np.ndarray
+
+
+def _later(values: np.ndarray, i: int) -> np.ndarray:
+    """The values i places on, and zeros at the end."""
+    return np.append(values[i:], np.zeros(min(i, len(values)), values.dtype))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of pairs of words, counted some millions at a time."""
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - MARK_BITS)
+    return ((marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
 
-    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        yield from pa.table({"pair": pairs.view(np.int64), "n": counts}).to_batches(1 << 16)
+
+def _phrases(batch: pa.RecordBatch, marks: list[np.ndarray]) -> Iterator[Phrases]:
+    """marks: bitmaps of the frequent phrases of two words, three, and so on."""
+    languages = batch.column("code").to_numpy().view(np.uint64)
+    stop = np.zeros(256, bool)
+    stop[list(STOPS)] = True
+    for run in words(batch.column("text"), STOPS + BLANKS, size=RUN_BYTES):
+        if not len(run.hashes):
+            continue
+        text = np.repeat(np.arange(run.first, run.first + len(run.bounds) - 1), np.diff(run.bounds))
+        stops = np.append(0, np.cumsum(stop[run.raw]))
+        possible = np.append((text[1:] == text[:-1]) & (stops[run.starts[1:]] == stops[run.ends[:-1]]), False)
+        whole = mix(languages[text]) + run.hashes
+        size, key = np.ones(len(text), np.int64), whole
+        for i, known in enumerate(marks, 1):
+            whole = mix(whole) + _later(run.hashes, i)
+            found = possible & _marked(known, mix(whole))
+            size, key = size + found, np.where(found, whole, key)
+            possible = found & _later(found, 1)
+        larger = mix(mix(whole) + _later(run.hashes, len(marks) + 1))[possible]
+        yield Phrases(run, text, size, key, larger)
+
+
+def _counted(batches: Iterator[pa.RecordBatch], marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the phrases that are longer by a word than those marked, counted some millions at a time."""
+
+    def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        phrases, counts = np.unique(np.concatenate(held), return_counts=True)
+        yield from pa.table({"phrase": phrases.view(np.int64), "n": counts}).to_batches(1 << 16)
 
     held, size = [np.zeros(0, np.uint64)], 0
     for batch in batches:
-        for _, follows, pairs in _runs(batch):
-            held.append(pairs[follows])
+        for phrases in _phrases(batch, marks):
+            held.append(phrases.larger)
             size += len(held[-1])
-            if size >= HELD_PAIRS:
-                yield from counted(held)
+            if size >= HELD:
+                yield from summed(held)
                 held, size = [np.zeros(0, np.uint64)], 0
-    yield from counted(held)
-
-
-def _marks(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the pairs that occur `least` times, by the first bits of their hashes."""
-    pairs = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.shiftrightunsigned("pair", 64 - MARK_BITS)
-    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
-    found = pairs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    marks[found.column("at").to_numpy()] = found.column("bits").to_numpy()
-    return marks.view(np.uint64)
+    yield from summed(held)
+
+
+def _marks(texts: DataFrame, longest: int, least: int) -> Broadcast[list[np.ndarray]]:
+    """A bitmap for each size from two words on, by the first bits of the phrases' hashes."""
+    context = texts.sparkSession.sparkContext
+    marks = context.broadcast([])
+    for _ in range(1, longest):
+        known = marks
+        phrases = texts.mapInArrow(lambda batches, known=known: _counted(batches, known.value), "phrase long, n long")
+        phrases = phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        place = F.shiftrightunsigned("phrase", 64 - MARK_BITS).alias("place")
+        bits = F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")
+        found = phrases.select(place).groupBy(F.shiftright("place", 6).alias("at")).agg(bits).toArrow()
+        bitmap = np.zeros(1 << (MARK_BITS - 6), np.int64)
+        bitmap[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+        marks = context.broadcast([*known.value, bitmap.view(np.uint64)])
+    return marks
 
 
 def _strings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -90,26 +126,16 @@ def _strings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
-def _windows(batch: pa.RecordBatch, marks: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Windows of up to `longest` words, equal ones of a run counted together."""
-    for run, follows, pairs in _runs(batch):
-        place = pairs >> np.uint64(64 - MARK_BITS)
-        linked = follows & ((marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
-        n = len(linked)
-        size, on = np.ones(n, np.int64), np.ones(n, bool)
-        text = np.repeat(np.arange(len(run.bounds) - 1), np.diff(run.bounds)) + run.first
-        key = mix(batch.column("code").to_numpy().view(np.uint64)[text]) + run.hashes
-        for i in range(1, longest):
-            on = on & np.append(linked[i - 1 :], np.zeros(min(n, i - 1), bool))[:n]
-            size += on
-            key = mix(key) + np.where(on, np.append(run.hashes[i:], np.zeros(min(n, i), np.uint64))[:n], np.uint64(0))
-        _, at, counts = np.unique(key, return_index=True, return_counts=True)
-        raw, columns = folded(run.raw), []
-        for i in range(longest):
-            word = np.minimum(at + i, n - 1)
-            columns.append(_strings(raw, run.starts[word], np.where(size[at] > i, run.ends[word], run.starts[word])))
-        names = [f"w{i}" for i in range(longest)]
-        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text[at])), *columns, pa.array(counts)], ["lang", *names, "n"])
+def _windows(batch: pa.RecordBatch, marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The longest frequent phrase from each word on, padded; equal ones of a run are counted together."""
+    for phrases in _phrases(batch, marks):
+        _, at, counts = np.unique(phrases.key, return_index=True, return_counts=True)
+        run, columns = phrases.run, {"lang": batch.column("lang").take(pa.array(phrases.text[at]))}
+        raw = folded(run.raw)
+        for i in range(len(marks) + 1):
+            word = np.minimum(at + i, len(phrases.key) - 1)
+            columns[f"w{i}"] = _strings(raw, run.starts[word], np.where(phrases.size[at] > i, run.ends[word], run.starts[word]))
+        yield pa.RecordBatch.from_pydict(columns | {"n": counts})
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -119,12 +145,12 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("code"))
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(texts, least))
+    marks = _marks(texts, longest, least)
     names = [f"w{i}" for i in range(longest)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _windows(batch, marks.value, longest)
+            yield from _windows(batch, marks.value)
 
     schema = ", ".join(["lang string", *(f"{name} string" for name in names), "n long"])
     counted = texts.mapInArrow(windows, schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
