@@ -30,8 +30,8 @@ BLANKS = b" \t"
 #: The bitmap of frequent phrases of a size has 2 ** MARK_BITS bits, 8 MB.
 MARK_BITS = 26
 #: Phrases that a task counts before it passes them on.
-HELD = 4_000_000
-RUN_BYTES = 1 << 21
+HELD = 1_500_000
+RUN_BYTES = 1 << 20
 #: Parts that each language's phrases are ranked in first.
 RANK_PARTS = 32
 
