@@ -23,7 +23,7 @@ from ledgerline.operators.dedupe import duplicate_count as _duplicate_count
 from ledgerline.operators.dedupe import latest_per_customer
 from ledgerline.operators.quantiles import iqr_filter as _iqr_filter
 from ledgerline.operators.segments import kmeans_segments
-from ledgerline.plans import analytics, audits, cleaning, loads, pipelines, reports
+from ledgerline.plans import analytics, audits, cleaning, loads, pipelines, refresh, reports
 from ledgerline.plans.star import Star, dim_customer_latest, dim_time, dim_transaction
 from ledgerline.schemas import CLEAN_COLUMNS, CUSTOMER_COLUMNS, RAW_FIELDS
 from ledgerline.session import materialize
@@ -541,3 +541,11 @@ def incremental_fact_load(spark, folder):
     log = read_table(spark, folder, "load_log")
     loads.run_incremental_load(spark, landing, log, wh)
     return wh.read(spark, "transaction_by_file").select(*loads.FACT_LOAD_COLUMNS)
+
+
+def warehouse_refresh(spark, folder):
+    """Brings working copies of all stored tables up to date with the pending files; returns the changes by table."""
+    wh = scratch_warehouse(spark, "refresh")
+    customers, log = read_table(spark, folder, "customer_dim_prev"), read_table(spark, folder, "load_log")
+    refresh.create_warehouse(wh, _staging(spark, folder), customers, log)
+    return refresh.refresh_warehouse(spark, _landing(spark, folder), wh)

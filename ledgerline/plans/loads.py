@@ -183,6 +183,20 @@ def pending_fact_rows(landing: DataFrame, load_log: DataFrame) -> DataFrame:
     )
 
 
+def new_runs(pending: DataFrame, load_log: DataFrame, started: _dt.datetime) -> DataFrame:
+    """A load run, still running, for each pending file (source_file and its attempts so far)."""
+    next_id = load_log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m"))
+    return pending.crossJoin(F.broadcast(next_id)).select(
+        (F.col("m") + F.row_number().over(_by_file())).cast("bigint").alias("run_id"),
+        "source_file",
+        (F.col("attempts") + 1).cast("int").alias("attempt"),
+        F.lit("RUNNING").alias("status"),
+        F.lit(started).cast("timestamp").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("finished_at"),
+        F.lit(None).cast("string").alias("error_message"),
+    )
+
+
 def run_incremental_load(
     spark: SparkSession,
     landing: DataFrame,
@@ -200,18 +214,7 @@ def run_incremental_load(
     ``log_name`` in the warehouse gains one row per run.
     """
     rows = pending_fact_rows(landing, load_log)
-    pending = pending_files(landing, load_log).select("source_file", "attempts")
-    next_id = load_log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m"))
-    started = _dt.datetime.now(_dt.timezone.utc)
-    runs = pending.crossJoin(F.broadcast(next_id)).select(
-        (F.col("m") + F.row_number().over(_by_file())).cast("bigint").alias("run_id"),
-        "source_file",
-        (F.col("attempts") + 1).cast("int").alias("attempt"),
-        F.lit("RUNNING").alias("status"),
-        F.lit(started).cast("timestamp").alias("started_at"),
-        F.lit(None).cast("timestamp").alias("finished_at"),
-        F.lit(None).cast("string").alias("error_message"),
-    )
+    runs = new_runs(pending_files(landing, load_log), load_log, _dt.datetime.now(_dt.timezone.utc))
     # The runs of one load are one partition of the log, which the finished runs replace.
     runs = materialize(runs.withColumn("load", F.lit(uuid.uuid4().hex)))
     warehouse.write_partitions(log_name, runs, ["load"])

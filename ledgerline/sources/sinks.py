@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir
+from ledgerline.sources.changes import Changes, unfinished
 
 
 def write_counted(df: DataFrame, write) -> int:
@@ -38,25 +39,13 @@ class FolderWarehouse:
         """Put ``df`` in place of the table, which ``df`` may itself be derived from.
 
         The new rows are written beside the table, then the two change places, so a write that
-        fails leaves the table as it was. The old version stays in ``_replaced`` under the root.
+        fails leaves the table as it was. If the job stops while they do, the next reader finishes it.
         """
-        spark = df.sparkSession
-        fresh = f"_fresh/{name}-{uuid.uuid4().hex}"
-        rows = write_counted(df, lambda d: d.write.format(self.fmt).save(self.path(fresh)))
-        if self.exists(spark, name):
-            self._move(spark, name, f"_replaced/{name}-{uuid.uuid4().hex}")
-        self._move(spark, fresh, name)
-        spark.catalog.refreshByPath(self.path(name))
+        change = Changes(df.sparkSession, self.root)
+        rows = write_counted(df, lambda d: d.write.format(self.fmt).save(change.fresh(name)))
+        change.prepare([name]).publish()
         return rows
 
-    def _move(self, spark: SparkSession, name: str, target: str) -> None:
-        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-        source, goal = hadoop.Path(self.path(name)), hadoop.Path(self.path(target))
-        fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        fs.mkdirs(goal.getParent())
-        if not fs.rename(source, goal):
-            raise OSError(f"could not move {source} to {goal}")
-
     def append(self, name: str, df: DataFrame, batch_size: int | None = None) -> int:
         return write_counted(df, lambda d: d.write.mode("append").format(self.fmt).save(self.path(name)))
 
@@ -72,13 +61,16 @@ class FolderWarehouse:
         )
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        self.exists(spark, name)
         return spark.read.format(self.fmt).load(self.path(name))
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        """Whether the table is there, after finishing a replacement of it that a stop cut short."""
+        changes = Changes(spark, self.root)
+        if not changes.exists(self.path(name)):
+            for change in unfinished(spark, self.root, name):
+                change.publish()
+        return changes.exists(self.path(name))
 
 
 class CatalogWarehouse:
