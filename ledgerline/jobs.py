@@ -23,7 +23,21 @@ from ledgerline.operators.dedupe import duplicate_count as _duplicate_count
 from ledgerline.operators.dedupe import latest_per_customer
 from ledgerline.operators.quantiles import iqr_filter as _iqr_filter
 from ledgerline.operators.segments import kmeans_segments
-from ledgerline.plans import analytics, audits, cleaning, loads, pipelines, refresh, reports
+from ledgerline.plans import (
+    analytics,
+    audits,
+    cleaning,
+    cube,
+    customer_scores,
+    erasure,
+    history,
+    loads,
+    pipelines,
+    refresh,
+    reports,
+    strict,
+    velocity,
+)
 from ledgerline.plans.star import Star, dim_customer_latest, dim_time, dim_transaction
 from ledgerline.schemas import CLEAN_COLUMNS, CUSTOMER_COLUMNS, RAW_FIELDS
 from ledgerline.session import materialize
@@ -132,6 +146,11 @@ def age_exact(spark, folder):
     return analytics.with_exact_age(_clean(spark, folder))
 
 
+def strict_load_check(spark, folder):
+    """Every delivered balance, amount and birth date that a strict load would stop at."""
+    return strict.unreadable_values(_landing(spark, folder))
+
+
 def age_rule_audit(spark, folder):
     """Summary of the rows the age rule drops."""
     return audits.age_rule_audit(_landing(spark, folder))
@@ -315,16 +334,14 @@ def dim_transaction_build(spark, folder):
     return dim_transaction(_clean(spark, folder))
 
 
-def curated_etl(spark, folder):
+def curated_etl(spark, folder, strict: bool = False):
     """The curated job: writes staging and the three star tables, returns the latest row per customer.
 
-    The number of rows appended to staging is logged."""
+    With ``strict``, unreadable balances, amounts and birth dates stop it before anything is written. The
+    number of rows appended to staging is logged."""
     wh = scratch_warehouse(spark, "curated")
-    result = curated_survivors(spark, folder)
-    latest, star = pipelines.curated_star(result.survivors)
-    latest = materialize(latest.select(*CLEAN_COLUMNS))
-    logger.info("%d rows appended to staging", loads.append_to_staging(latest, wh))
-    pipelines.load_star(Star(latest.select(*CUSTOMER_COLUMNS), dim_transaction(latest), dim_time(latest)), wh)
+    done = pipelines.run_curated(_landing(spark, folder), wh, strict)
+    logger.info("%d rows appended to staging", done["rows_appended"])
     return wh.read(spark, "staging")
 
 
@@ -464,6 +481,36 @@ def customer_dim_upsert(spark, folder):
     return wh.read(spark, "customer")
 
 
+def spend_cube(spark, folder):
+    """Spending with all subtotals over time, gender, age group and location."""
+    s = history_star(spark, folder)
+    return cube.spend_cube(s.customer, s.fact)
+
+
+def customer_rfm(spark, folder):
+    """Recency, frequency and monetary scores of every customer."""
+    return customer_scores.customer_rfm(history_star(spark, folder).fact)
+
+
+def customer_churn_scores(spark, folder):
+    """Each customer's chance of falling inactive in the latest quarter, told from earlier ones."""
+    return customer_scores.customer_churn_scores(history_star(spark, folder).fact)
+
+
+def customer_dim_history(spark, folder):
+    """The customer table with dated versions, written as a table of the star."""
+    wh = scratch_warehouse(spark, "customer-history")
+    survivors = pipelines.curated_survivors(_landing(spark, folder), with_arrival=True).survivors
+    wh.replace("customer_history", history.customer_history(survivors))
+    return wh.read(spark, "customer_history")
+
+
+def transaction_velocity(spark, folder):
+    """Transactions and money of the same customer in the 24 hours up to each transaction."""
+    feed = cleaning.clean_landing(_landing(spark, folder), with_arrival=True)
+    return velocity.transaction_velocity(loads.latest_feed_versions(feed))
+
+
 # --- staging and loads --------------------------------------------------------------------------
 
 
@@ -549,3 +596,15 @@ def warehouse_refresh(spark, folder):
     customers, log = read_table(spark, folder, "customer_dim_prev"), read_table(spark, folder, "load_log")
     refresh.create_warehouse(wh, _staging(spark, folder), customers, log)
     return refresh.refresh_warehouse(spark, _landing(spark, folder), wh)
+
+
+def customer_erasure(spark, folder, customer_ids=("C1000042",)):
+    """Erases customers from working copies of the stored tables; returns the rows erased from each."""
+    wh = scratch_warehouse(spark, "erasure")
+    tables = {
+        "txn_landing": read_landing(spark, folder, parallel=False),
+        "txn_staging": _staging(spark, folder),
+        "customer_dim_prev": read_table(spark, folder, "customer_dim_prev"),
+    }
+    run_writes({name: lambda name=name, df=df: wh.replace(name, df) for name, df in tables.items()})
+    return erasure.erase_customers(spark, wh, list(tables), customer_ids)

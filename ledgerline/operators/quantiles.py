@@ -220,6 +220,25 @@ def global_quantiles(df: DataFrame, value: str, probs, accuracy: int = DEFAULT_A
     return n, out
 
 
+def part_bounds(df: DataFrame, value: str, parts: int, accuracy: int = DEFAULT_ACCURACY) -> list[float]:
+    """The values that cut the sorted rows into equal parts: those at rank k * n / parts, rounded up.
+
+    Exact, with ranks from 1 and no interpolation; found like ``global_quantiles``. Without rows the
+    list is empty.
+    """
+    vals = df.select(F.col(value).cast("double").alias("_v")).where("_v is not null")
+    shares = [k / parts for k in range(1, parts)]
+    found = vals.agg(F.count(F.lit(1)), F.min("_v"), F.max("_v"), F.percentile_approx("_v", _bracket_probs(shares, accuracy), accuracy))
+    n, low, high, near = found.first()
+    if not n:
+        return []
+    ranks = [(-(-k * n // parts) - 1,) * 2 + (0.0,) for k in range(1, parts)]
+    picked = _pick_in_brackets(vals, [near[2 * i : 2 * i + 2] for i in range(len(ranks))], ranks)
+    missed = [i for i, (bound, _) in picked.items() if bound is None]
+    again = _pick_in_brackets(vals, [[low, high]] * len(missed), [ranks[i] for i in missed]) if missed else {}
+    return [again[missed.index(i)][0] if i in missed else picked[i][0] for i in range(len(ranks))]
+
+
 def _pick_in_brackets(vals: DataFrame, brackets, ranks) -> dict:
     """One pass: for each bracket, the values at the wanted 0-based ranks (None if outside it).
 
@@ -318,9 +337,3 @@ def iqr_filter_sequential(df: DataFrame, columns=SEQUENTIAL_COLUMNS, whisker: fl
     for i, r in enumerate(rounds):
         r["rows_out"] = rounds[i + 1]["rows_in"] if i + 1 < len(rounds) else current.count()
     return current, rounds
-
-
-def approx_rank_bounds(n: int, p: float, rel: float = 0.01):
-    """Rank window (1-based) an approximate p-quantile of n values may fall in: p*n +- (rel*n + 1)."""
-    slack = rel * n + 1
-    return max(1, math.floor(p * n - slack)), min(n, math.ceil(p * n + slack))

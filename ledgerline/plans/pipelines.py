@@ -23,7 +23,9 @@ from ledgerline.operators.dedupe import latest_per_customer
 from ledgerline.operators.quantiles import SEQUENTIAL_COLUMNS, iqr_filter_sequential
 from ledgerline.plans.cleaning import BASIC, clean_landing
 from ledgerline.plans.star import Star, dim_customer_latest, dim_time, dim_transaction
+from ledgerline.plans.strict import require_readable
 from ledgerline.schemas import CLEAN_COLUMNS, CUSTOMER_COLUMNS, RAW_FIELDS, WIDE_CUSTOMER_COLUMNS
+from ledgerline.session import materialize
 
 
 @dataclass
@@ -34,24 +36,15 @@ class CuratedResult:
     rounds: list = field(default_factory=list)
 
 
-def curated_survivors(landing: DataFrame) -> CuratedResult:
-    """Validated rows after the three sequential interquartile rounds (balance, amount, age)."""
-    clean = clean_landing(landing).select(*CLEAN_COLUMNS)
+def curated_survivors(landing: DataFrame, with_arrival: bool = False) -> CuratedResult:
+    """Validated rows after the three sequential interquartile rounds (balance, amount, age).
+
+    ``with_arrival`` keeps each row's ``source_file`` and ``landed_at``."""
+    clean = clean_landing(landing, with_arrival)
     survivors, rounds = iqr_filter_sequential(clean, SEQUENTIAL_COLUMNS)
     return CuratedResult(survivors, rounds)
 
 
-def curated_star(survivors: DataFrame) -> tuple[DataFrame, Star]:
-    """Curated grain: one row per customer (its latest transaction) in every table."""
-    latest = latest_per_customer(survivors)
-    star = Star(
-        customer=latest.select(*CUSTOMER_COLUMNS),
-        fact=dim_transaction(latest),
-        time=dim_time(latest),
-    )
-    return latest, star
-
-
 def keep_history_star(survivors: DataFrame) -> Star:
     """Every surviving transaction in the fact; each customer's latest row in the customer table."""
     fact = dim_transaction(survivors)
@@ -66,17 +59,19 @@ def load_star(star: Star, warehouse, names=("customer", "transaction", "time"))
     return run_writes({name: (lambda n=name, d=df: warehouse.replace(n, d)) for name, df in tables.items()})
 
 
-def run_curated(landing: DataFrame, warehouse, staging_name: str = "staging", batch_size: int = 1000) -> dict:
+def run_curated(landing: DataFrame, warehouse, strict: bool = False, staging_name: str = "staging") -> dict:
     """The full curated job: clean, remove outliers, keep latest rows, append staging, replace the star.
 
-    Staging keeps the raw amount column name. Empty results still write empty tables with the
+    With ``strict``, a balance, amount or birth date that can't be read stops the job before anything is
+    written. Staging keeps the raw amount column name. Empty results still write empty tables with the
     proper schemas. Returns the rows appended to staging and the rows written per star table.
     """
-    result = curated_survivors(landing)
-    latest, star = curated_star(result.survivors)
-    appended = warehouse.append(staging_name, latest.select(*CLEAN_COLUMNS), batch_size=batch_size)
-    written = load_star(star, warehouse)
-    return {"rows_appended": appended, "written": written, "rounds": result.rounds}
+    if strict:
+        require_readable(landing)
+    latest = materialize(latest_per_customer(curated_survivors(landing).survivors).select(*CLEAN_COLUMNS))
+    appended = warehouse.append(staging_name, latest, batch_size=1000)
+    star = Star(latest.select(*CUSTOMER_COLUMNS), dim_transaction(latest), dim_time(latest))
+    return {"rows_appended": appended, "written": load_star(star, warehouse)}
 
 
 def basic_tables(landing: DataFrame, stage: bool = False) -> Star:
@@ -86,8 +81,6 @@ def basic_tables(landing: DataFrame, stage: bool = False) -> Star:
     """
     rows = clean_landing(landing, rules=BASIC)
     if stage:
-        from ledgerline.session import materialize
-
         rows = materialize(rows)
     fact = dim_transaction(rows)
     return Star(customer=rows.select(*WIDE_CUSTOMER_COLUMNS), fact=fact, time=dim_time(fact))
@@ -179,7 +172,6 @@ def lake_tables(cleaned: DataFrame) -> Star:
 
 def run_lake(raw_text: DataFrame, csv_root: str, catalog) -> dict:
     """Clean, then write each table as Snappy CSV (one folder per table) and append it to the catalog."""
-    from ledgerline.session import materialize
     from ledgerline.sources.sinks import run_writes, write_csv_snappy
 
     cleaned = materialize(lake_clean(raw_text))
@@ -199,7 +191,6 @@ __all__ = [
     "CuratedResult",
     "LAKE_COLUMNS",
     "basic_tables",
-    "curated_star",
     "curated_survivors",
     "keep_history_star",
     "lake_clean",

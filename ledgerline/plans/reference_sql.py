@@ -580,6 +580,109 @@ FROM normalized"""
     for i, c in enumerate(_RAW)
 )
 
+STRICT_LOAD_CHECK_SQL = f"""WITH {NORMALIZED_LANDING_CTE},
+checked AS (
+  SELECT 'CustAccountBalance' AS column_name, CustAccountBalance AS value, landed_at FROM normalized
+  WHERE NOT regexp_full_match(CustAccountBalance, {_NUM})
+  UNION ALL
+  SELECT 'TransactionAmountINR', TransactionAmountINR, landed_at FROM normalized
+  WHERE NOT regexp_full_match(TransactionAmountINR, {_NUM})
+  UNION ALL
+  SELECT 'CustomerDOB', CustomerDOB, landed_at FROM normalized
+  WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _RAW)} AND CustGender IN ('M', 'F')
+    AND {_slash_date("CustomerDOB", ["mdy", "dmy"], "[0-9]{2}|[0-9]{4}")} IS NULL
+)
+SELECT column_name, value, count(*) AS lines, min(landed_at) AS first_landed_at FROM checked GROUP BY ALL"""
+
+# Each TransactionID's winning version with its arrival as CTE ``winners``.
+WINNER_CTES = f"""{JUDGED_LINES_CTES.replace("{raw_order}", "")},
+accepted AS (
+  SELECT TransactionID, CustomerID,
+    CASE WHEN dob_read >= txn THEN CAST(dob_read - INTERVAL 100 YEAR AS DATE) ELSE dob_read END AS CustomerDOB,
+    CustGender, CustLocation, bal AS CustAccountBalance, txn AS TransactionDate, tm AS TransactionTime,
+    amt AS TransactionAmountINR, source_file, landed_at
+  FROM judged WHERE reason IS NULL
+),
+winners AS (
+  SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY TransactionID ORDER BY landed_at DESC,
+    source_file DESC, TransactionAmountINR DESC, CustomerID DESC, CustomerDOB DESC, CustGender DESC,
+    CustLocation DESC, CustAccountBalance DESC, TransactionDate DESC, TransactionTime DESC) = 1
+)"""
+
+TRANSACTION_VELOCITY_SQL = f"""WITH {WINNER_CTES},
+timed AS (
+  SELECT *, epoch(TransactionDate) + {_HOUR} * 3600 + TransactionTime // 100 % 100 * 60 + TransactionTime % 100 AS moment
+  FROM winners WHERE ({_HOUR}) IS NOT NULL
+)
+SELECT t.TransactionID, t.CustomerID, count(*) AS count_24h, {_MONEY.format(c="e.TransactionAmountINR")} AS amount_24h
+FROM timed t JOIN timed e ON e.CustomerID = t.CustomerID AND e.moment > t.moment - 86400 AND e.moment <= t.moment
+GROUP BY ALL"""
+
+CUSTOMER_DIM_HISTORY_SQL = f"""WITH {SURVIVOR_CTES},
+days AS (
+  SELECT *, trim(regexp_replace(upper(nfc_normalize(CustLocation)), '\\s+', ' ', 'g')) AS location_key
+  FROM survivors
+  QUALIFY row_number() OVER (PARTITION BY CustomerID, TransactionDate ORDER BY TransactionTime DESC,
+    TransactionID DESC, landed_at DESC, location_key DESC, CustGender DESC) = 1
+),
+starts AS (
+  SELECT * FROM days
+  QUALIFY (lag(CustGender || location_key) OVER (PARTITION BY CustomerID ORDER BY TransactionDate))
+    IS DISTINCT FROM CustGender || location_key
+)
+SELECT CustomerID, row_number() OVER w AS version, CustGender, location_key, TransactionDate AS valid_from,
+  lead(TransactionDate) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY CustomerID ORDER BY TransactionDate)"""
+
+SPEND_CUBE_SQL = f"""WITH {STAR_CTES},
+t AS (
+  SELECT year(TransactionDate) AS Year, quarter(TransactionDate) AS Quarter, CustGender, {_AGE_GROUP} AS age_group,
+    CustLocation, TransactionAmount, CustomerID
+  FROM fact JOIN customer USING (CustomerID)
+)
+SELECT Year, Quarter, CustGender, age_group, CustLocation, count(*) AS transactions,
+  count(DISTINCT CustomerID) AS customers, {_MONEY.format(c="TransactionAmount")} AS total_amount,
+  avg(TransactionAmount) AS avg_amount
+FROM t GROUP BY ROLLUP (Year, Quarter), CUBE (CustGender, age_group, CustLocation)"""
+
+CUSTOMER_RFM_SQL = f"""WITH {STAR_CTES},
+v AS (
+  SELECT CustomerID, date_diff('day', max(TransactionDate), (SELECT max(TransactionDate) FROM fact)) AS recency_days,
+    count(*) AS frequency, {_MONEY.format(c="TransactionAmount")} AS monetary
+  FROM fact GROUP BY CustomerID
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS recency_score,
+  1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS frequency_score,
+  1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS monetary_score
+FROM v"""
+
+CUSTOMER_ERASURE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS rows_before, count(*) FILTER (WHERE CustomerID = 'C1000042') AS rows_erased,
+  count(*) FILTER (WHERE CustomerID IS DISTINCT FROM 'C1000042') AS rows_after FROM {table}"""
+    for table in ("txn_landing", "txn_staging", "customer_dim_prev")
+)
+
+WAREHOUSE_REFRESH_SQL = f"""WITH {WINNER_CTES},
+pending AS (SELECT source_file FROM ({PENDING_FILES_SQL})),
+applied AS (SELECT * FROM winners WHERE source_file IN (FROM pending)),
+rejected AS (SELECT * FROM judged WHERE reason IS NOT NULL AND source_file IN (FROM pending)),
+counts AS (
+  SELECT 'txn_staging' AS table_name, (SELECT count(*) FROM txn_staging) AS rows_before,
+    (SELECT count(*) FROM applied WHERE TransactionID NOT IN (SELECT TransactionID FROM txn_staging)) AS inserted,
+    (SELECT count(*) FROM applied WHERE TransactionID IN (SELECT TransactionID FROM txn_staging)) AS updated,
+    (SELECT count(*) FROM txn_staging WHERE TransactionID NOT IN (SELECT TransactionID FROM applied))
+      + (SELECT count(*) FROM applied) AS rows_after
+  UNION ALL
+  SELECT 'customer_dim_prev', (SELECT count(*) FROM customer_dim_prev), count(DISTINCT a.CustomerID) FILTER (WHERE c.CustomerID IS NULL),
+    count(DISTINCT c.CustomerID), (SELECT count(*) FROM customer_dim_prev) + count(DISTINCT a.CustomerID) FILTER (WHERE c.CustomerID IS NULL)
+  FROM applied a LEFT JOIN customer_dim_prev c USING (CustomerID)
+  UNION ALL
+  SELECT 'quarantine', 0, count(*), 0, count(*) FROM rejected
+  UNION ALL
+  SELECT 'load_log', (SELECT count(*) FROM load_log), count(*), 0, (SELECT count(*) FROM load_log) + count(*) FROM pending
+)
+SELECT * FROM counts"""
+
 # Only queries whose whole result SQL states are listed.
 BY_QUERY = {
     "landing_clean": LANDING_CLEAN_SQL,
@@ -645,6 +748,13 @@ BY_QUERY = {
     "stream_landing_clean_append": LANDING_CLEAN_SQL,
     "profile_numeric": PROFILE_NUMERIC_SQL,
     "infer_column_types": INFER_COLUMN_TYPES_SQL,
+    "strict_load_check": STRICT_LOAD_CHECK_SQL,
+    "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
+    "customer_dim_history": CUSTOMER_DIM_HISTORY_SQL,
+    "transaction_velocity": TRANSACTION_VELOCITY_SQL,
+    "customer_erasure": CUSTOMER_ERASURE_SQL,
+    "spend_cube": SPEND_CUBE_SQL,
+    "customer_rfm": CUSTOMER_RFM_SQL,
 }
 
 
