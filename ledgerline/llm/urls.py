@@ -49,7 +49,7 @@ def _grams(host: Column, path: Column) -> Column:
     return F.concat(*map(of, GRAMS))
 
 
-def fit_url_weights(labelled: DataFrame, most_rows: int = 10_000, rounds: int = 300) -> np.ndarray:
+def fit_url_weights(labelled: DataFrame, most_rows: int = 4_000, rounds: int = 3_000) -> np.ndarray:
     """Fit on labelled URLs (url, blocked: 0 or 1); the last weight is the bias.
 
     The table is small by design: more than `most_rows` rows are an error, not a sample.
@@ -61,10 +61,12 @@ def fit_url_weights(labelled: DataFrame, most_rows: int = 10_000, rounds: int =
     for i, (grams, _) in enumerate(rows):
         x[i] = np.append(np.bincount(grams, minlength=BUCKETS) / len(grams), 0.1)
     y = np.array([blocked for _, blocked in rows], float)
-    weights = np.zeros(BUCKETS + 1)
+    # The weights are sums of the rows, so it is enough to follow each row's share in them.
+    shares, alike = np.zeros(len(y)), x @ x.T
     for _ in range(rounds):
-        error = 1 / (1 + np.exp(-x @ weights)) - y
-        weights -= 50 * (x.T @ error / max(1, len(y)) + 1e-5 * weights)
+        error = 1 / (1 + np.exp(-alike @ shares)) - y
+        shares -= 50 * (error / len(y) + 1e-5 * shares)
+    weights = x.T @ shares
     weights[-1] *= 0.1
     return weights
 
