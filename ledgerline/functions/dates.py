@@ -54,21 +54,6 @@ def _expand_year(y: Column, digits: Column) -> Column:
     return F.when(digits == 2, F.when(y >= 69, y + 1900).otherwise(y + 2000)).otherwise(y)
 
 
-def _days_in_month(y: Column, m: Column) -> Column:
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    return (
-        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(m.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
-def make_valid_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d, or null when it does not exist. Never raises."""
-    valid = y.between(1, 9999) & m.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, m))
-    return F.when(valid, F.make_date(y, m, d))
-
-
 def _pivot_two_digit_year(d: Column) -> Column:
     """Spark reads ``yy`` as 2000-2099; move 2069-2099 back a century so 69-99 mean 19xx."""
     return F.when(F.year(d) >= 2069, F.add_months(d, -1200)).otherwise(d)

@@ -36,8 +36,3 @@ def cast_numeric(c, strict: bool = False) -> Column:
     """Text to double: with ``strict`` a bad value fails the job, otherwise it becomes null."""
     c = _col(c)
     return c.cast("double") if strict else c.try_cast("double")
-
-
-def integer_or_null(c) -> Column:
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))

@@ -5,9 +5,8 @@ Parquet. Every function reads what it needs from there and returns a DataFrame;
 tables write them to a fresh working warehouse inside the session's checkpoint folder and return
 what they loaded.
 
-The curated cleaning (validation plus three outlier rounds) is shared by many jobs. Its survivors
-are checkpointed once per folder and session and reused, the way a team would keep the star as
-tables and point every report at them.
+Jobs that pass over the cleaned rows more than once write them to the session's checkpoint folder first,
+so the feed is cleaned once for each job.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ from ledgerline.plans import (
 from ledgerline.plans.star import Star, dim_customer_latest, dim_time, dim_transaction
 from ledgerline.schemas import CLEAN_COLUMNS, CUSTOMER_COLUMNS, RAW_FIELDS
 from ledgerline.session import materialize
-from ledgerline.sources.landing import read_landing, read_table
+from ledgerline.sources.landing import read_landing, read_raw_csv, read_table
 from ledgerline.sources.sinks import CatalogWarehouse, run_writes, scratch_warehouse
 
 logger = logging.getLogger(__name__)
@@ -173,12 +172,12 @@ def date_policy_disagreements(spark, folder):
 
 def mode_per_key(spark, folder):
     """Most common location and birth date per customer."""
-    return analytics.mode_per_key(_clean(spark, folder))
+    return analytics.mode_per_key(materialize(_clean(spark, folder)))
 
 
 def mode_fill(spark, folder):
     """Cleaned rows with each location replaced by its customer's most common one."""
-    return analytics.mode_fill(_clean(spark, folder))
+    return analytics.mode_fill(materialize(_clean(spark, folder)))
 
 
 # --- outliers and quantiles ---------------------------------------------------------------------
@@ -234,12 +233,12 @@ def approx_amount_quantiles_by_location(spark, folder):
 
 def approx_iqr_filter(spark, folder):
     """The amount interquartile filter with sketch quartiles."""
-    return approx.approx_iqr_filter(_clean(spark, folder), "TransactionAmountINR")
+    return approx.approx_iqr_filter(materialize(_clean(spark, folder)), "TransactionAmountINR")
 
 
 def approx_top_locations(spark, folder):
     """Locations holding at least one percent of cleaned transactions."""
-    return approx.heavy_hitters(_clean(spark, folder), "CustLocation", 0.01)
+    return approx.heavy_hitters(materialize(_clean(spark, folder)), "CustLocation", 0.01)
 
 
 def sample_transactions_by_location(spark, folder, seed: int = 42):
@@ -359,13 +358,17 @@ def basic_etl(spark, folder):
     return wh.read(spark, "customer")
 
 
-def lake_etl(spark, folder):
-    """The job-graph profile over the landing lines: Snappy CSV and catalog tables, returns the rows."""
+def lake_etl(spark, folder, sources=None, csv_root=None, database=None):
+    """The job-graph profile: three tables as Snappy CSV and in the catalog; returns the cleaned rows.
+
+    ``sources`` is a list of folders of headed CSV files, read recursively; without it, the landing lines
+    in ``folder`` are the source. ``csv_root`` gets a folder for each table, and the catalog database
+    ``database`` each table's new rows; without them both lie in a fresh working folder.
+    """
     wh = scratch_warehouse(spark, "lake")
-    catalog = CatalogWarehouse(f"lake_{os.path.basename(wh.root).replace('-', '_')}", wh.path("catalog"))
-    raw = _landing(spark, folder).select(*RAW_FIELDS)
-    out = pipelines.run_lake(raw, wh.path("csv"), catalog)
-    return out["cleaned"]
+    catalog = CatalogWarehouse(database) if database else CatalogWarehouse(f"lake_{os.path.basename(wh.root).replace('-', '_')}", wh.path("catalog"))
+    raw = read_raw_csv(spark, sources, null_tokens=False, with_source=False) if sources else _landing(spark, folder).select(*RAW_FIELDS)
+    return pipelines.run_lake(raw, csv_root or wh.path("csv"), catalog)["cleaned"]
 
 
 def mean_amount_by_age(spark, folder):
@@ -563,7 +566,7 @@ def fact_upsert_latest(spark, folder):
 
 def staging_landing_reconcile(spark, folder):
     """Transactions in both staging and the cleaned feed, with whether their values agree."""
-    return loads.reconcile(_staging(spark, folder), _clean(spark, folder))
+    return loads.reconcile(_staging(spark, folder), materialize(_clean(spark, folder)))
 
 
 def staging_orphan_customers(spark, folder):

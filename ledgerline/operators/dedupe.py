@@ -32,11 +32,6 @@ def latest_per_customer(df: DataFrame, key: str = "CustomerID") -> DataFrame:
     return first_per_key(df, key, order)
 
 
-def drop_duplicate_rows(df: DataFrame, subset=None) -> DataFrame:
-    """Whole-row (or ``subset``) de-duplication; nulls compare equal."""
-    return df.dropDuplicates(subset) if subset else df.distinct()
-
-
 def duplicate_count(df: DataFrame, name: str) -> DataFrame:
     """One row: the table name, its row count and the copies beyond the first of each equal set."""
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))

@@ -62,7 +62,7 @@ def latest_feed_versions(feed_with_arrival: DataFrame) -> DataFrame:
 
 def upsert_transactions(staging: DataFrame, feed_with_arrival: DataFrame) -> DataFrame:
     """Staging after merging the feed by TransactionID: feed winners replace or insert."""
-    winners = latest_feed_versions(feed_with_arrival).select(*CLEAN_COLUMNS)
+    winners = materialize(latest_feed_versions(feed_with_arrival).select(*CLEAN_COLUMNS))
     kept = staging_distinct(staging).join(winners.select("TransactionID"), "TransactionID", "left_anti")
     return kept.unionByName(winners)
 

@@ -78,3 +78,19 @@ def test_mapping_and_custom_steps(spark):
     assert out.dtypes == [("a", "int"), ("c", "string")]
     coll = custom_transform(df, lambda d: {"kept": d.where(F.col("d") > 1), "dropped": d.where(F.col("d") <= 1)})
     assert select_from_collection(coll, 0).count() == 1 and select_from_collection(coll, "dropped").count() == 0
+
+
+def test_lake_job_reads_and_writes_where_it_is_told(spark, scratch):
+    from ledgerline import jobs
+
+    line = "{},C1,1/1/90,M,ZARVIK,5.00,31/12/16,143207,10.00"
+    for folder, name in (("in/2016", "T1"), ("in/2017/late", "T2"), ("more", "T3")):
+        write_csv(os.path.join(scratch, folder), "1.csv", [line.format(name)])
+    sources = [os.path.join(scratch, "in"), os.path.join(scratch, "more")]
+    for _ in range(2):
+        rows = jobs.lake_etl(spark, None, sources, os.path.join(scratch, "csv"), "told_lake")
+        assert sorted(r["TransactionID"] for r in rows.collect()) == ["T1", "T2", "T3"]
+    csv = spark.read.option("header", True).csv(os.path.join(scratch, "csv", "transaction"))
+    assert sorted(r["TransactionID"] for r in csv.collect()) == ["T1", "T2", "T3"]
+    # A second run replaces the files and appends to the catalog.
+    assert spark.table("told_lake.transaction").count() == 6
