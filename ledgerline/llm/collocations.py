@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import saved
+from ledgerline.llm.marks import mark, marked
 from ledgerline.llm.text_batches import Words, folded, mix, words
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
-#: The bitmap of frequent phrases of a size has 2 ** MARK_BITS bits, 8 MB.
-MARK_BITS = 26
 #: Phrases that a task counts before it passes them on.
 HELD = 1_500_000
 RUN_BYTES = 1 << 20
@@ -57,11 +56,6 @@ def _later(values: np.ndarray, i: int) -> np.ndarray:
     return np.append(values[i:], np.zeros(min(i, len(values)), values.dtype))
 
 
-def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys >> np.uint64(64 - MARK_BITS)
-    return ((marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
-
-
 def _phrases(batch: pa.RecordBatch, marks: list[np.ndarray]) -> Iterator[Phrases]:
     """marks: bitmaps of the frequent phrases of two words, three, and so on."""
     languages = batch.column("code").to_numpy().view(np.uint64)
@@ -77,7 +71,7 @@ def _phrases(batch: pa.RecordBatch, marks: list[np.ndarray]) -> Iterator[Phrases
         size, key = np.ones(len(text), np.int64), whole
         for i, known in enumerate(marks, 1):
             whole = mix(whole) + _later(run.hashes, i)
-            found = possible & _marked(known, mix(whole))
+            found = possible & marked(known, mix(whole))
             size, key = size + found, np.where(found, whole, key)
             possible = found & _later(found, 1)
         larger = mix(mix(whole) + _later(run.hashes, len(marks) + 1))[possible]
@@ -110,12 +104,7 @@ def _marks(texts: DataFrame, longest: int, least: int) -> Broadcast[list[np.ndar
         known = marks
         phrases = texts.mapInArrow(lambda batches, known=known: _counted(batches, known.value), "phrase long, n long")
         phrases = phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        place = F.shiftrightunsigned("phrase", 64 - MARK_BITS).alias("place")
-        bits = F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")
-        found = phrases.select(place).groupBy(F.shiftright("place", 6).alias("at")).agg(bits).toArrow()
-        bitmap = np.zeros(1 << (MARK_BITS - 6), np.int64)
-        bitmap[found.column("at").to_numpy()] = found.column("bits").to_numpy()
-        marks = context.broadcast([*known.value, bitmap.view(np.uint64)])
+        marks = context.broadcast([*known.value, mark(phrases.select(F.col("phrase").alias("hash")))])
     return marks
 
 

@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import saved
-from ledgerline.llm.text_batches import Words, words
+from ledgerline.llm.marks import mark, marked
+from ledgerline.llm.text_batches import Words, mix, words
 
 SHAPES = 108
 START = SHAPES
 FIRST_WORD = SHAPES + 1
 SLOTS = 1 << 27
+#: Pairs held in memory: 12 bytes each, 48 MB.
+HELD_PAIRS = 4_000_000
 
 
 def _byte_kinds() -> np.ndarray:
@@ -40,7 +43,8 @@ class BigramModels:
     """words: sorted hashes of the vocabulary. pairs: sorted codes of the commonest pairs with a chance
     of their own. The gains are the background model's loss less the target model's: of those pairs,
     and of single tokens, to which backoff adds what the token before them makes of it. rarer: a
-    table of the other pairs with a chance of their own, and what each adds to that sum (extra)."""
+    table of the other pairs with a chance of their own, and what each adds to that sum (extra).
+    marks: a bitmap of their hashes."""
 
     words: np.ndarray
     pairs: np.ndarray
@@ -48,6 +52,7 @@ class BigramModels:
     single_gain: np.ndarray
     backoff: np.ndarray
     rarer: DataFrame
+    marks: np.ndarray
 
 
 def token_numbers(vocabulary: np.ndarray, run: Words) -> np.ndarray:
@@ -122,15 +127,15 @@ def _pairs(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 
 def fit_models(
-    docs: DataFrame, chosen: DataFrame, word_limit: int = 100, pair_limit: int = 5, held_share: float = 2.5e-7, weight: float = 50.0
+    docs: DataFrame, chosen: DataFrame, word_limit: int = 100, pair_limit: int = 5, held_pairs: int = HELD_PAIRS, weight: float = 50.0
 ) -> BigramModels:
     """Count the background model on all documents and the target model on those that chosen names.
 
     Every document counts. A word is in the vocabulary if it occurs `word_limit` times, and a pair of
     tokens has a chance of its own from `pair_limit` times on, so both grow with the corpus; a small
     corpus needs fewer. Rarer pairs fall back on the chance of the second token; `weight` is how many
-    pairs that chance is worth. Pairs that make up `held_share` of all, at most 1 / held_share of them,
-    are held in memory, the others in a table.
+    pairs that chance is worth. The commonest of these pairs, at most `held_pairs`, are held in memory, the
+    others in a table.
     """
     vocabulary, total_words = _vocabulary(docs, word_limit)
     none = F.lit(0).cast("long")
@@ -166,22 +171,36 @@ def fit_models(
         for batch in batches:
             code, gain = pair_gain(batch)
             chance = left[code >> 32] * alone[code & 0xFFFFFFFF]
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(gain - np.log(chance[:, 0]) + np.log(chance[:, 1]))], ["pair", "extra"])
+            more = gain - np.log(chance[:, 0]) + np.log(chance[:, 1])
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(more), pa.array(mix(code.view(np.uint64)).view(np.int64))], ["pair", "extra", "hash"])
 
-    held = F.col("every") >= held_share * total_words
-    rarer = saved(counts.where(own & ~held).mapInArrow(extra, "pair long, extra double"))
-    code, gain = pair_gain(counts.where(own & held).toArrow())
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code, gain = pair_gain(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(gain.astype(np.float32))], ["pair", "gain"])
+
+    # Pairs are held from the lowest level of frequency at which they all fit in.
+    level = F.floor(16 * F.log2("every"))
+    room, least = held_pairs, 1 << 20
+    for row in counts.where(own).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    rarer = saved(counts.where(own & (level < least)).mapInArrow(extra, "pair long, extra double, hash long"))
+    held = counts.where(own & (level >= least)).mapInArrow(gains, "pair long, gain float").toArrow()
+    code, gain = held["pair"].to_numpy(), held["gain"].to_numpy()
     counts.unpersist()
     order = np.argsort(code)
-    return BigramModels(vocabulary, code[order], gain[order], single_gain, backoff_gain, rarer)
+    return BigramModels(vocabulary, code[order], gain[order], single_gain, backoff_gain, rarer.drop("hash"), mark(rarer))
 
 
-def score_documents(docs: DataFrame, targets: DataFrame, held_share: float = 2.5e-7) -> DataFrame:
+def score_documents(docs: DataFrame, targets: DataFrame, held_pairs: int = HELD_PAIRS) -> DataFrame:
     """Score documents (doc_id, text) against the target documents named by a table of doc_id.
 
     One row per document: doc_id, n_tokens and score, the mean over its words of the background
     model's loss less the target model's, in nats. Above 0 a document is more like the target.
-    Pairs of words that make up less than `held_share` of all are looked up by a join.
+    The commonest `held_pairs` pairs of words are looked up in memory, rarer ones by a join.
 
     A null text, or one without words, scores 0, and so does every document if there is no target.
     Repeated rows are scored one by one; other columns are ignored.
@@ -192,13 +211,13 @@ def score_documents(docs: DataFrame, targets: DataFrame, held_share: float = 2.5
     if not chosen.take(1):
         n_tokens = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), lambda word: word != "")).cast("long")
         return docs.select("doc_id", n_tokens.alias("n_tokens"), F.lit(0.0).alias("score"))
-    model = fit_models(docs, chosen, held_share=held_share)
-    parts = [model.words, model.pairs, model.pair_gain, model.single_gain, model.backoff]
+    model = fit_models(docs, chosen, held_pairs=held_pairs)
+    parts = [model.words, model.pairs, model.pair_gain, model.single_gain, model.backoff, model.marks]
     held = docs.sparkSession.sparkContext.broadcast(parts)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document, with a negative pair, and one for each of its pairs that is not held."""
-        vocabulary, pairs, pair_gain, single_gain, backoff = held.value
+        """A row for each document, with a negative pair, and one for each of its pairs that may be in the table."""
+        vocabulary, pairs, pair_gain, single_gain, backoff, marks = held.value
         for batch in batches:
             rows = batch.column("row").to_numpy()
             for run in words(batch.column("text"), fold=False):
@@ -210,6 +229,7 @@ def score_documents(docs: DataFrame, targets: DataFrame, held_share: float = 2.5
                     at = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
                     other = pairs[at] != codes
                     gain = np.where(other, gain, pair_gain[at])
+                other &= marked(marks, mix(codes.view(np.uint64)))
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(gain)])[run.bounds])
                 yield told(-1 - row, row, ids, length, sums)
                 asked = np.repeat(row, length)[other]

@@ -238,10 +238,10 @@ def test_language_models_know_words_that_are_rare_in_a_large_corpus(spark):
 def test_language_models_look_up_pairs_alike_in_memory_and_in_the_table(spark):
     texts = [*ODD, *((i, " ".join(np.random.default_rng(i).choice(["red", "green", "blue", "one", "two"][i % 2 :], 50))) for i in range(10, 60))]
     targets = spark.range(10, 60, 2).withColumnRenamed("id", "doc_id")
-    held, joined = (sorted(map(tuple, score_documents(documents(spark, texts), targets, share).collect())) for share in (0.0, 2.0))
+    held, joined = (sorted(map(tuple, score_documents(documents(spark, texts), targets, held_pairs).collect())) for held_pairs in (1000, 0))
     assert len(held) == len(texts)
     assert [row[:2] for row in held] == [row[:2] for row in joined]
-    assert np.allclose([row[2] for row in held], [row[2] for row in joined])
+    assert np.allclose([row[2] for row in held], [row[2] for row in joined], atol=1e-6)
 
 
 def test_target_texts_are_those_of_the_chosen_documents(spark):
