@@ -84,7 +84,7 @@ def _vocabulary(docs: DataFrame, limit: int) -> tuple[np.ndarray, int]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in words(batch.column("text"), fold=False, size=1 << 22):
+            for run in words(batch.column("text"), fold=False, size=1 << 20):
                 found, counts = np.unique(run.hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
@@ -119,7 +119,7 @@ def _pairs(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in words(batch.column("text"), fold=False, size=1 << 22):
+            for run in words(batch.column("text"), fold=False, size=1 << 20):
                 found, counts = np.unique(pair_codes(token_numbers(vocabulary, run), run.bounds), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["pair", "n"])
 
