@@ -214,6 +214,11 @@ def test_pages_keep_what_surrounds_the_body_of_an_article(spark, article):
     assert page_texts(spark, page) == [f"Title {i}\n\n{prose(i)}\n\nEnd of Title {i}" for i in range(5)]
 
 
+def test_pages_keep_a_title_in_the_header_of_main_and_a_constant_listing(spark):
+    page = "<body><header>Our site</header><main><header><h1>{0}</h1></header><p>{1}</p><pre>make install</pre><p>Share this</p></main></body>"
+    assert page_texts(spark, page) == [f"Title {i}\n\n{prose(i)}\n\nmake install" for i in range(5)]
+
+
 def test_long_comments_are_no_article(spark):
     page = "<body><article><h1>{0}</h1><p>{1}</p></article><div id=comments><p>{1} {1} {0}</p></div></body>"
     assert page_texts(spark, page) == [f"Title {i}\n\n{prose(i)}" for i in range(5)]
