@@ -27,7 +27,10 @@ SPAN = 48
 WIDTH = 6
 LONGEST_TRAINING_TEXT = 16_384
 #: Holds back the embeddings of byte sequences that few texts have; without it they learn single texts by heart.
-DAMPING = 1e-3
+#: Of 1e-4 to 1e-2 the one that ranks best in threefold cross-validation among training texts.
+DAMPING = 3e-4
+#: Texts of the other class for each toxic one, in the draw and, however many were found, in the scores' calibration.
+OTHERS = 2
 
 
 @dataclass
@@ -117,20 +120,25 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 50, seed: int = 0)
 
 
 def _calibrate(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Scale and bias of the logistic curve through the training texts' worst spans."""
+    """Scale and bias of the logistic curve through the training texts' worst spans.
+
+    The classes are weighted as if there were OTHERS other texts for each toxic one, so that a score
+    means the same whether few toxic texts were known or many.
+    """
+    share = np.where(toxic == 1, 1 / max(1, toxic.sum()), OTHERS / max(1, (toxic == 0).sum())) / (1 + OTHERS)
     spread = best.std() + 1e-9
     x, scale, bias = (best - best.mean()) / spread, 1.0, 0.0
     for _ in range(200):
         chance = 1 / (1 + np.exp(-(scale * x + bias)))
         error, curve = chance - toxic, chance * (1 - chance) + 1e-3
-        slope = np.array([(error * x).mean() + 1e-3 * scale, error.mean()])
-        bend = np.array([[(curve * x * x).mean() + 1e-3, (curve * x).mean()], [(curve * x).mean(), curve.mean()]])
+        slope = np.array([share @ (error * x) + 1e-3 * scale, share @ error])
+        bend = np.array([[share @ (curve * x * x) + 1e-3, share @ (curve * x)], [share @ (curve * x), share @ curve]])
         scale, bias = np.array([scale, bias]) - np.linalg.solve(bend, slope)
     return scale / spread, bias - scale * best.mean() / spread
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityModel:
-    """Fit on about `per_class` toxic and twice as many other labelled documents, drawn at random.
+    """Fit on about `per_class` toxic and OTHERS times as many other labelled documents, drawn at random.
 
     docs has doc_id and text, labels doc_id and toxic (0 or 1; null rows are left out). Texts are
     taken whole; those over LONGEST_TRAINING_TEXT bytes are left to the scoring, which bounds what
@@ -140,7 +148,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> T
     sizes = {row["toxic"]: row["n"] for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(BUCKETS + 1, np.float32), 0.0, 9.0 if 1 in sizes else -9.0)
-    wanted = F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(2 * per_class / sizes[0])
+    wanted = F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(OTHERS * per_class / sizes[0])
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < wanted * (1 << 20))
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST_TRAINING_TEXT)
     rows = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic").collect()
