@@ -2,24 +2,28 @@
 
 Every item is cut into windows of consecutive words. A document holds a window only if it holds all
 its words, so it is enough to look for one, the window's rarest. Documents' words are joined with
-these rarest words; the place of the match says where the window would have to begin and end, and
-the words there are compared with it.
+these rarest words; their places in windows say where a window would have to begin and end, and the
+words there are joined with the windows themselves.
 
-All of it is DataFrame functions. Nothing but matches leaves the task that reads a document. The
-index of windows is broadcast in blocks of a fixed number of rows.
+All of it is DataFrame functions. The rarest words are broadcast: a window's words share few of them,
+so they are far fewer than the windows. The windows are broadcast if Spark finds them small enough,
+and otherwise shuffled together with the passages of documents that may equal one. Either way the
+documents are read once.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import saved
+from ledgerline.llm.components import saved, written
 
 WINDOW_WORDS = 13
-BLOCK_WINDOWS = 100_000
+#: Rarest words that are broadcast at a time, some 100 MB of them.
+BLOCK_WORDS = 1_000_000
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -46,7 +50,18 @@ def window_index(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     return index.agg(F.collect_set("item_id").alias("items"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, percent: int = 5) -> DataFrame:
+def passages(words: DataFrame, keys: DataFrame) -> DataFrame:
+    """The passages of documents (row, doc_id, words) that may be a window: one around each of the rarest
+    words in keys for each of its spots. An empty one at the end of each document has a text of its own."""
+    places = words.select("*", F.posexplode(F.array_append("words", F.lit(""))).alias("at", "word"))
+    near = places.join(F.broadcast(keys), "word").select("row", "doc_id", "words", "at", F.explode("spots").alias("spot"))
+    start, length = F.col("at") - F.col("spot.place"), F.col("spot.length")
+    near = near.where((start >= 0) & (start + length <= F.size("words")))
+    window = F.when(length == 0, F.array(F.concat(F.lit(" "), "row"))).otherwise(F.slice("words", start + 1, length))
+    return near.select("row", "doc_id", F.size("words").alias("n"), F.struct(start.alias("start"), (start + length).alias("end")).alias("span"), window.alias("window"))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, percent: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Judge documents (doc_id, text) by the benchmark items (item_id, text) that they repeat.
 
     A window is `size` consecutive words of an item; an item of fewer words, but not none, is one
@@ -57,21 +72,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     A null or empty text has no words and is clean. Repeated rows are judged one by one. Other
     columns are ignored. Without items every document is clean.
     """
-    index = saved(window_index(benchmark, size))
-    blocks = max(1, -(-index.count() // BLOCK_WINDOWS))
-    # an empty window, found once at the end of each text, keeps documents without a match
-    end = docs.sparkSession.sql("SELECT '' word, 0 place, CAST(array() AS array<string>) window").withColumn("items", F.array().cast(index.schema["items"].dataType))
+    index = written(window_index(benchmark, size))
+    spots = F.collect_set(F.struct("place", F.size("window").alias("length")))
+    keys = saved(index.groupBy("word").agg(spots.alias("spots")))
+    blocks = max(1, -(-keys.count() // block_words))
     words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
-    places = words.select("*", F.posexplode(F.array_append("words", F.lit(""))).alias("at", "word"))
-    start, length = F.col("at") - F.col("place"), F.size("window")
-    matches = None
-    for block in range(blocks):
-        part = index.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == block).unionByName(end)
-        fits = (start >= 0) & (start + length <= F.size("words"))
-        same = F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window")
-        found = places.join(F.broadcast(part), "word").where(fits & same)
-        found = found.select("row", "doc_id", F.size("words").alias("n"), F.struct(start.alias("start"), (start + length).alias("end")).alias("span"), "items")
-        matches = found if matches is None else matches.unionByName(found)
+    if blocks > 1:
+        words = written(words)
+    # the empty passage at the end of each text keeps documents without a match
+    end = docs.sparkSession.sql("SELECT '' word, array(struct(0 place, 0 length)) spots")
+    found = [passages(words, keys.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == block).unionByName(end)) for block in range(blocks)]
+    matches = reduce(DataFrame.unionByName, found).join(index.select("window", "items"), "window", "left")
+    matches = matches.where(F.col("items").isNotNull() | (F.col("span.start") == F.col("span.end")))
     judged = matches.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.first("n").cast("long").alias("n_words"),
