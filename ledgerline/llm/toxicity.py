@@ -29,6 +29,10 @@ LONGEST_TRAINING_TEXT = 16_384
 #: Holds back the embeddings of byte sequences that few texts have; without it they learn single texts by heart.
 #: Of 1e-4 to 1e-2 the one that ranks best in threefold cross-validation among training texts.
 DAMPING = 3e-4
+#: First rounds of training, on whole texts.
+WHOLE_ROUNDS = 6
+#: Rounds of training between two searches for each text's worst span.
+SEARCH_EVERY = 4
 #: Texts of the other class for each toxic one, in the draw and, however many were found, in the scores' calibration.
 OTHERS = 2
 
@@ -100,12 +104,13 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 50, seed: int = 0)
     codes = _codes(np.frombuffer(b"".join(texts), np.uint8), offsets)
     share = 1 / (2 * np.maximum(1, np.bincount(toxic, minlength=2)))[toxic]
     seen = [np.zeros_like(table), np.zeros_like(softmax)]
+    whole = min(WHOLE_ROUNDS, rounds // 4)
+    spans = np.stack([offsets[:-1], offsets[1:]], 1)
     for turn in range(rounds):
         table[BUCKETS] = 0
-        spans = np.stack([offsets[:-1], offsets[1:]], 1)
-        if turn >= min(6, rounds // 4):
+        if turn >= whole and (turn - whole) % SEARCH_EVERY == 0:
             _, spans[:, 0] = _worst_by_run(table @ (softmax[:, 1] - softmax[:, 0]), codes, offsets)
-            spans[:, 1] = np.minimum(spans[:, 0] + SPAN, spans[:, 1])
+            spans[:, 1] = np.minimum(spans[:, 0] + SPAN, offsets[1:])
         slopes = [np.zeros_like(table), np.zeros_like(softmax)]
         for a, b in runs(offsets):
             for total, slope in zip(slopes, _slopes(table, softmax, codes, spans[a:b], toxic[a:b], share[a:b]), strict=True):
