@@ -1,8 +1,8 @@
 """Exact quantiles and interquartile filters that scale to skewed groups.
 
-Spark's exact ``percentile`` aggregate keeps every distinct value of a group in one buffer, which a
-group holding a third of a 100 TB table cannot afford. Here an exact quantile is found in three
-distributed passes instead:
+Groups of few values are sorted, each in one task. A group holding a third of a 100 TB table cannot
+be, nor does it fit the one buffer of Spark's exact ``percentile`` aggregate. The exact quantiles of a
+large group are found in three distributed passes instead:
 
 1. per group: the row count and a bracket ``[L, U]`` around each wanted rank, read from a
    ``percentile_approx`` sketch (mergeable, so partial aggregation spreads a hot group);
@@ -51,8 +51,8 @@ def exact_quantiles(
 
     Returns one row per group that has a non-null value: the ``by`` columns, ``n`` (the count of
     non-null values) and one double column per probability, named by ``names`` (default
-    ``q0, q1, ...``). Runs a few small jobs eagerly (the per-group brackets are checkpointed);
-    the result itself is lazy.
+    ``q0, q1, ...``). Groups with a null key are left out. Groups of more than ``accuracy`` values
+    are found first, and their brackets checkpointed, in a few eager jobs; the result itself is lazy.
     """
     probs = [float(p) for p in probs]
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -61,11 +61,45 @@ def exact_quantiles(
     vals = df.select(*by, F.col(value).cast("double").alias("_v"))
     if not by:
         vals = vals.withColumn(_ALL, F.lit(0))
-    vals = vals.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    vals = vals.where(F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
+
+    large = materialize(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > accuracy).select(*keys))
+    if large.isEmpty():
+        found = _quantiles_by_sorting(vals, keys, probs)
+    else:
+        found = _quantiles_by_sorting(vals.join(large, keys, "left_anti"), keys, probs).unionByName(
+            _quantiles_in_brackets(vals, large, keys, probs, accuracy)
+        )
+    result_cols = [*by, F.col("_n").alias("n")]
+    for i, name in enumerate(names):
+        lo, hi = F.col(f"_s{i}._vlo"), F.col(f"_s{i}._vhi")
+        result_cols.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * F.col(f"_f{i}")).alias(name))
+    return found.select(*result_cols)
+
 
+def _quantiles_by_sorting(vals: DataFrame, keys, probs) -> DataFrame:
+    """Per group, ``_n`` and for each probability the values around its position (``_s0``, ...) and
+    how far it lies between them (``_f0``, ...)."""
+    group = Window.partitionBy(*keys)
+    ranked = vals.withColumns({"_rank": F.row_number().over(group.orderBy("_v")) - 1, "_n": F.count(F.lit(1)).over(group)})
+    picks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        picks.append(
+            F.struct(
+                F.max(F.when(F.col("_rank") == F.floor(pos), F.col("_v"))).alias("_vlo"),
+                F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("_v"))).alias("_vhi"),
+            ).alias(f"_s{i}")
+        )
+        picks.append(F.max(pos - F.floor(pos)).alias(f"_f{i}"))
+    return ranked.groupBy(*keys, "_n").agg(*picks)
+
+
+def _quantiles_in_brackets(vals: DataFrame, large: DataFrame, keys, probs, accuracy: int) -> DataFrame:
+    """``_quantiles_by_sorting`` for the groups in ``large``, in passes that no group's size slows down."""
     k = len(probs)
     approx = _bracket_probs(probs, accuracy)
-    stats = vals.groupBy(*keys).agg(
+    stats = vals.join(large, keys, "left_semi").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
@@ -171,12 +205,7 @@ def exact_quantiles(
             for i in range(k)
         ]
     )
-    out = checked.select(*keys, "_n", *[f"_f{i}" for i in range(k)]).join(wide, keys)
-    result_cols = [*by, F.col("_n").alias("n")]
-    for i, name in enumerate(names):
-        lo, hi = F.col(f"_s{i}._vlo"), F.col(f"_s{i}._vhi")
-        result_cols.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * F.col(f"_f{i}")).alias(name))
-    return out.select(*result_cols)
+    return checked.select(*keys, "_n", *[f"_f{i}" for i in range(k)]).join(wide, keys)
 
 
 def global_quantiles(df: DataFrame, value: str, probs, accuracy: int = DEFAULT_ACCURACY):

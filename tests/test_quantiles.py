@@ -113,3 +113,12 @@ def test_missed_brackets_are_widened(spark, monkeypatch):
         vals = [v for k, v in rows if k == g]
         assert got[g] == pytest.approx(tuple(np.quantile(vals, [0.3, 0.9])))
     assert any(v.get("missed", 0) > 0 for v in seen)
+
+
+def test_small_groups_are_not_copied(spark, capsys):
+    rows = [(f"g{i % 500}", float(i)) for i in range(3000)]
+    found = exact_quantiles(spark.createDataFrame([*rows, (None, 1.0)], "g string, v double"), "v", [0.5], by=["g"])
+    found.explain()
+    # Only a large group's brackets go to several places; for small ones the copies would outweigh the values.
+    assert "Generate" not in capsys.readouterr().out
+    assert {r["g"]: r["q0"] for r in found.collect()} == {f"g{i}": i + 1250.0 for i in range(500)}
