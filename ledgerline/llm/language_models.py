@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import saved
 from ledgerline.llm.marks import mark, marked
+from ledgerline.llm.tallies import tally
 from ledgerline.llm.text_batches import Words, mix, words
 
 SHAPES = 108
@@ -82,13 +83,10 @@ def _enough(limit: int, share: float, total: int) -> float:
 def _vocabulary(docs: DataFrame, limit: int) -> tuple[np.ndarray, int]:
     """Words that occur `limit` times, in a small corpus a ten-thousandth of all; and how many words there are."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in words(batch.column("text"), fold=False, size=1 << 20):
-                found, counts = np.unique(run.hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
+    def codes(texts: pa.Array) -> Iterator[np.ndarray]:
+        return (run.hashes for run in words(texts, fold=False, size=1 << 20))
 
-    counts = docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
+    counts = tally({"n": docs}, codes).withColumnRenamed("code", "word").persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
     found = counts.where(F.col("n") >= _enough(limit, 1e-4, total)).select("word").toArrow()["word"].to_numpy()
     counts.unpersist()
@@ -114,16 +112,25 @@ def target_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return likely.select("doc_id", "text").join(chosen, "doc_id").select("text")
 
 
-def _pairs(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """How often each pair of tokens follows one another, counted by batch: pair and n."""
+def _pairs(target: DataFrame, every: DataFrame, vocabulary: np.ndarray, total_words: int) -> DataFrame:
+    """How often each pair of tokens follows one another in two tables of texts: pair, target and every."""
+    # Multiplying by an odd number spreads the pairs over all numbers of so many bits, one to one.
+    half = (FIRST_WORD + len(vocabulary)).bit_length()
+    mask, spread = (1 << 2 * half) - 1, 0x9E3779B97F4A7C15
+    back = pow(spread, -1, 1 << 2 * half)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in words(batch.column("text"), fold=False, size=1 << 20):
-                found, counts = np.unique(pair_codes(token_numbers(vocabulary, run), run.bounds), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["pair", "n"])
+    def codes(texts: pa.Array) -> Iterator[np.ndarray]:
+        for run in words(texts, fold=False, size=1 << 20):
+            pair = pair_codes(token_numbers(vocabulary, run), run.bounds).view(np.uint64)
+            pair = pair >> np.uint64(32) << np.uint64(half) | pair & np.uint64(0xFFFFFFFF)
+            yield pair * np.uint64(spread) & np.uint64(mask)
+
+    def named(code: np.ndarray) -> np.ndarray:
+        pair = code * np.uint64(back) & np.uint64(mask)
+        return pair >> np.uint64(half) << np.uint64(32) | pair & np.uint64((1 << half) - 1)
 
-    return docs.select("text").mapInArrow(counted, "pair long, n long")
+    ranges = min(max(8, (total_words >> 20).bit_length()), 2 * half)
+    return tally({"target": target, "every": every}, codes, 2 * half, ranges, named).withColumnRenamed("code", "pair")
 
 
 def fit_models(
@@ -138,10 +145,7 @@ def fit_models(
     others in a table.
     """
     vocabulary, total_words = _vocabulary(docs, word_limit)
-    none = F.lit(0).cast("long")
-    target = _pairs(target_texts(docs, chosen), vocabulary).select("pair", F.col("n").alias("target"), none.alias("every"))
-    every = _pairs(docs, vocabulary).select("pair", none.alias("target"), F.col("n").alias("every"))
-    counts = target.unionByName(every).groupBy("pair").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).persist()
+    counts = _pairs(target_texts(docs, chosen), docs, vocabulary, total_words).persist()
     size = FIRST_WORD + len(vocabulary)
     own = F.col("every") >= _enough(pair_limit, 1e-6, total_words)
     values = [F.col("target"), F.col("every"), F.when(own, F.col("target")).otherwise(0), F.when(own, F.col("every")).otherwise(0)]
