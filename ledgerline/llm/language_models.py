@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import saved
+from ledgerline.llm.components import saved, written
 from ledgerline.llm.marks import mark, marked
 from ledgerline.llm.tallies import tally
 from ledgerline.llm.text_batches import Words, mix, words
@@ -101,15 +101,18 @@ def _slot() -> Column:
 def target_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The texts of the documents named by chosen, a table of distinct doc_id.
 
-    A bitmap of the chosen ids' slots is broadcast: SLOTS bits, 16 MB, at most. It keeps nearly all
-    other texts out of the shuffle of the join, which decides.
+    A bitmap of the chosen ids' slots is broadcast: SLOTS bits, 16 MB, at most. The few other ids that
+    share a slot with a chosen one are found by a join of ids alone, so texts stay where they are read
+    while those ids fit a broadcast.
     """
     bit = F.bitmap_bit_position(_slot())
     marks = chosen.groupBy(F.bitmap_bucket_number(_slot()).alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
     likely = docs.withColumn("bucket", F.bitmap_bucket_number(_slot())).join(F.broadcast(marks), "bucket").where(marked)
-    return likely.select("doc_id", "text").join(chosen, "doc_id").select("text")
+    likely = likely.where("doc_id is not null")
+    others = written(likely.select("doc_id").distinct().join(chosen, "doc_id", "left_anti"))
+    return likely.select("doc_id", "text").join(others, "doc_id", "left_anti").select("text")
 
 
 def _pairs(target: DataFrame, every: DataFrame, vocabulary: np.ndarray, total_words: int) -> DataFrame:

@@ -256,6 +256,18 @@ def test_target_texts_are_those_of_the_chosen_documents(spark):
     assert found == sorted([f"text {i}" for i in range(0, 2000, 3)] + ["again"])
 
 
+def test_target_texts_stay_where_they_are_read(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "10000")  # less than the chosen ids take
+    try:
+        found = target_texts(documents(spark, [(i, f"text {i}") for i in range(9)]), spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 3
+    finally:
+        spark.conf.set(threshold, before)
+
+
 @pytest.mark.parametrize("fold", [5])
 def test_held_out_languages(spark, fold):
     rows = jobs.document_languages(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").where("held_out")
