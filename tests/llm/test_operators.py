@@ -259,11 +259,11 @@ def test_target_texts_are_those_of_the_chosen_documents(spark):
 def test_target_texts_stay_where_they_are_read(spark):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
-    spark.conf.set(threshold, "10000")  # less than the chosen ids take
+    spark.conf.set(threshold, "5000")  # less than the documents or the chosen ids take
     try:
-        found = target_texts(documents(spark, [(i, f"text {i}") for i in range(9)]), spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id"))
+        found = target_texts(documents(spark, [(i, f"text {i}") for i in range(2000)]), spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id"))
         assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
-        assert found.count() == 3
+        assert found.count() == 667
     finally:
         spark.conf.set(threshold, before)
 
